@@ -47,22 +47,21 @@ def passes(rules: Sequence[Rule]) -> Column:
     return ~reduce(lambda a, b: a | b, [r.broken() for r in rules])
 
 
-def rule_violations(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: table_name, column_name, rule, violations (zero included).
+def rule_violations(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+    """One row per rule (and per ``by`` group): table_name, column_name, rule,
+    violations (zero included).
 
     All rules of a table are counted in one pass over it.
     """
-    spark = df.sparkSession
-    if not rules:
-        return spark.createDataFrame([], "table_name string, column_name string, rule string, violations bigint")
-    counts = df.agg(
+    by = list(by)
+    counts = (df.groupBy(*by) if by else df).agg(
         *[F.count_if(r.broken()).alias(f"v{i}") for i, r in enumerate(rules)]
     )
     stack = ", ".join(
         f"'{r.table}', '{r.column}', '{r.kind}', v{i}" for i, r in enumerate(rules)
     )
     return counts.selectExpr(
-        f"stack({len(rules)}, {stack}) as (table_name, column_name, rule, violations)"
+        *by, f"stack({len(rules)}, {stack}) as (table_name, column_name, rule, violations)"
     ).withColumn("violations", F.col("violations").cast("bigint"))
 
 

@@ -112,12 +112,14 @@ def scd2_apply(
     batch: dt.date,
     close: str = CLOSE_ON_BATCH,
     new_when: str = "no_current",
+    top_key: int | None = None,
 ) -> DataFrame:
     """The dimension after loading one batch.
 
     Changed keys have their open version closed; new and changed keys get a
     version opening on ``batch``.  Absent keys stay as they are; nothing is
-    deleted.  New versions take keys after the largest key so far, in key order.
+    deleted.  New versions take keys after the largest key so far (``top_key``,
+    computed when not given), in key order.
     """
     classified = scd2_classify(incoming, dim, key, tracked, new_when).cache()
     changed = classified.where(F.col("kind") == "changed").select(key).withColumn("_chg", F.lit(True))
@@ -135,7 +137,7 @@ def scd2_apply(
         F.lit(OPEN_END).alias("end_date"),
         F.lit(True).alias("is_current"),
     )
-    top = dim.agg(F.max(sk)).first()[0] or 0
+    top = top_key if top_key is not None else (dim.agg(F.max(sk)).first()[0] or 0)
     opened = assign_dense_keys(opened, [key], sk, offset=int(top))
     result = closed.unionByName(opened.select(*dim.columns))
     classified.unpersist()
@@ -147,6 +149,7 @@ def scd1_upsert(
     incoming: DataFrame,
     key: str,
     sk: str,
+    top_key: int | None = None,
 ) -> DataFrame:
     """Insert new keys and overwrite matched ones unconditionally; keep absent ones.
 
@@ -165,7 +168,7 @@ def scd1_upsert(
             for c in cols
         ],
     )
-    top = dim.agg(F.max(sk)).first()[0] or 0
+    top = top_key if top_key is not None else (dim.agg(F.max(sk)).first()[0] or 0)
     fresh = assign_dense_keys(merged.where(F.col(sk).isNull()).drop(sk), [key], sk, offset=int(top))
     kept = merged.where(F.col(sk).isNotNull())
     return kept.select(*dim.columns).unionByName(fresh.select(*dim.columns))
