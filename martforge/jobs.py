@@ -10,13 +10,20 @@ session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.plans import audits, facts, history, prepare, reports
+from martforge.operators import checks, scd
+from martforge.operators.checks import passes, union_all
+from martforge.operators.scd import OPEN_END
+from martforge.plans import audits, facts, history, loader, prepare, reports
+from martforge.plans.calendar import dim_time
 from martforge.plans.mart import Mart, rebuilt_mart
-from martforge.plans.retail import conform, fingerprint, read_sources
+from martforge.plans.retail import DOMAIN_RULES, STAGED_TABLES, conform, fingerprint, read_sources
+from martforge.session import work_dir
+from martforge.sources import archives, delimited, landing, staging
 
 # Example parameters of the jobs that take a date.
 EXAMPLE_BATCH = dt.date(2024, 2, 15)
@@ -235,3 +242,375 @@ def star_report(spark: SparkSession, root: str, attributes=("customer_country_na
     m = _mart(spark, root)
     dims = {"sk_customer": m.dim_customer, "sk_employee": m.dim_employee, "sk_product": m.dim_product}
     return reports.star_report(m.fact_sales, dims, attributes)
+
+
+# --- the incrementally loaded mart -----------------------------------------
+
+def _loaded_mart_path(spark: SparkSession, root: str) -> str:
+    return f"{work_dir(spark)}/mart-loaded-{fingerprint(spark, root)}"
+
+
+def loaded_mart(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The mart after loading every staged batch under ``root`` in order.
+
+    The mart lives in a folder named after the inputs' fingerprint; loading
+    resumes from its batch log, so a mart that is already complete is only
+    read, and one that stopped midway is finished.
+    """
+    src = read_sources(spark, root)
+    path = _loaded_mart_path(spark, root)
+    loader.load_pending_batches(spark, src, path)
+    return loader.read_loaded(spark, path)
+
+
+def load_pending_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Load every staged batch into a new, empty mart; return the whole fact table."""
+    src = read_sources(spark, root)
+    path = f"{work_dir(spark)}/mart-{uuid.uuid4().hex}"
+    loader.load_pending_batches(spark, src, path)
+    return loader.read_loaded(spark, path)["fact_sales"]
+
+
+def load_next_batch(spark: SparkSession, root: str, after: dt.date = EXAMPLE_WATERMARK) -> DataFrame:
+    """On a mart loaded up to ``after``, load the next staged batch; return the facts it adds."""
+    src = read_sources(spark, root)
+    path = f"{work_dir(spark)}/mart-{uuid.uuid4().hex}"
+    loader.load_pending_batches(spark, src, path, upto=after)
+    return loader.load_next_batch(spark, src, path)
+
+
+def load_dim_product(spark: SparkSession, root: str) -> DataFrame:
+    """The type 1 product dimension after loading every batch in order."""
+    return loaded_mart(spark, root)["dim_product"]
+
+
+def load_dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """The type 2 customer dimension after loading every batch in order."""
+    return loaded_mart(spark, root)["dim_customer"]
+
+
+def load_dim_employee(spark: SparkSession, root: str) -> DataFrame:
+    """The type 2 employee dimension after loading every batch in order."""
+    return loaded_mart(spark, root)["dim_employee"]
+
+
+def load_fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table after loading every batch in order."""
+    return loaded_mart(spark, root)["fact_sales"]
+
+
+def load_watermark(spark: SparkSession, root: str, k: int = 60, override: dt.date | None = None) -> DataFrame:
+    """The watermark after ``k`` batches were loaded in order (or ``override``)."""
+    if override is not None:
+        return spark.createDataFrame([(override,)], "watermark date")
+    loaded_mart(spark, root)
+    log_rows = spark.read.parquet(f"{_loaded_mart_path(spark, root)}/batch_log").select("batch_date")
+    first_k = log_rows.orderBy("batch_date").limit(k)
+    return first_k.agg(F.coalesce(F.max("batch_date"), F.lit(loader.FLOOR)).alias("watermark"))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated surrogate keys, product ids and sale ids in the loaded mart (none when sound)."""
+    m = loaded_mart(spark, root)
+    return union_all([
+        checks.check_unique(m["dim_product"], "dim_product", "sk_product"),
+        checks.check_unique(m["dim_product"], "dim_product", "product_id"),
+        checks.check_unique(m["dim_customer"], "dim_customer", "sk_customer"),
+        checks.check_unique(m["dim_employee"], "dim_employee", "sk_employee"),
+        checks.check_unique(dim_time(spark), "dim_time", "sk_date"),
+        checks.check_unique(m["fact_sales"], "fact_sales", "sales_id"),
+    ])
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    """Fact keys naming no dimension row in the loaded mart (none when sound)."""
+    m = loaded_mart(spark, root)
+    f = m["fact_sales"]
+    return union_all([
+        checks.check_references(f, "sk_date", dim_time(spark), "sk_date"),
+        checks.check_references(f, "sk_customer", m["dim_customer"], "sk_customer"),
+        checks.check_references(f, "sk_employee", m["dim_employee"], "sk_employee"),
+        checks.check_references(f, "sk_product", m["dim_product"], "sk_product"),
+    ])
+
+
+def check_domain(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each staged feed breaking a not-null key, width or decimal rule, per rule."""
+    src = read_sources(spark, root)
+    return union_all([checks.rule_violations(src.table(t), rules) for t, rules in DOMAIN_RULES.items()])
+
+
+# --- per-batch change classification --------------------------------------
+
+def null_safe_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, whether each incoming customer differs from its open version, and in how many columns."""
+    rows = audits.classify_deliveries(prepare.prepared_customers(read_sources(spark, root)), "customer_id",
+                                      prepare.CUSTOMER_TRACKED)
+    return rows.where("has_current").select(
+        "batchid", "customer_id", (F.col("n_changed") > 0).alias("differs"), "n_changed"
+    )
+
+
+def changed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, incoming customers whose open version differs, with their incoming values."""
+    rows = audits.classify_deliveries(prepare.prepared_customers(read_sources(spark, root)), "customer_id",
+                                      prepare.CUSTOMER_TRACKED)
+    return rows.where(F.col("kind") == "changed").select("batchid", "customer_id", *prepare.CUSTOMER_TRACKED)
+
+
+def new_or_changed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, incoming customers that open a version: 'new' or 'changed'."""
+    rows = audits.classify_deliveries(prepare.prepared_customers(read_sources(spark, root)), "customer_id",
+                                      prepare.CUSTOMER_TRACKED)
+    return rows.where(F.col("kind").isNotNull()).select("batchid", "customer_id", "kind")
+
+
+def unseen_or_changed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, incoming employees never seen before ('unseen') or differing from their open version."""
+    rows = audits.classify_deliveries(prepare.prepared_employees(read_sources(spark, root)), "employee_id",
+                                      prepare.EMPLOYEE_TRACKED)
+    kind = F.when(F.col("kind") == "new", F.lit("unseen")).otherwise(F.col("kind"))
+    return rows.where(F.col("kind").isNotNull()).select("batchid", "employee_id", kind.alias("kind"))
+
+
+def dimension_projection(spark: SparkSession, root: str, batch: dt.date = EXAMPLE_BATCH) -> DataFrame:
+    """One batch's enriched customer rows under dimension names with opening validity columns."""
+    src = read_sources(spark, root)
+    typed = conform(src.customers, "customers").where(
+        F.col("customerid").isNotNull() & (F.col("batchid") == F.lit(batch))
+    )
+    geo = prepare.customer_geo_lookup(typed, src.cities, src.countries)
+    return prepare.dimension_projection_customers(geo).drop("batchid").select(
+        "*", F.lit(batch).alias("start_date"), F.lit(OPEN_END).alias("end_date"), F.lit(True).alias("is_current")
+    )
+
+
+def scd2_insert(spark: SparkSession, root: str, batch: dt.date = EXAMPLE_BATCH) -> DataFrame:
+    """The customer versions that ``batch`` opens, with their validity columns."""
+    src = read_sources(spark, root)
+    before = src.where_batch(F.col("batchid") < F.lit(batch))
+    state = history.customer_versions(before)
+    incoming = prepare.prepared_customers(src.where_batch(F.col("batchid") == F.lit(batch))).drop("batchid")
+    classified = scd.scd2_classify(incoming, state, "customer_id", prepare.CUSTOMER_TRACKED)
+    return classified.where(F.col("kind").isNotNull()).select(
+        "customer_id", *prepare.CUSTOMER_TRACKED, F.lit(batch).alias("start_date"),
+        F.lit(OPEN_END).alias("end_date"), F.lit(True).alias("is_current"),
+    )
+
+
+def scd1_upsert(spark: SparkSession, root: str, batch: dt.date = EXAMPLE_BATCH) -> DataFrame:
+    """The product dimension after upserting ``batch`` onto the dimension of the batches before it."""
+    src = read_sources(spark, root)
+    before = src.where_batch(F.col("batchid") < F.lit(batch))
+    before.categories = src.categories
+    state = history.product_dimension(before)
+    one = src.where_batch(F.col("batchid") == F.lit(batch))
+    one.categories = src.categories
+    incoming = prepare.prepared_products(one).drop("batchid").withColumn("insert_date", F.lit(batch))
+    return scd.scd1_upsert(state, incoming, "product_id", "sk_product")
+
+
+# --- audits of the loaded facts -------------------------------------------
+
+def exclude_loaded(spark: SparkSession, root: str) -> DataFrame:
+    """Sale ids re-sent after the batch that loaded them, and whether the re-sent rows differ."""
+    src = read_sources(spark, root)
+    typed = prepare.typed_sales(src).where(F.col("salesid").isNotNull())
+    loaded = facts.first_deliveries(src).select(
+        "salesid", F.col("batchid").alias("loaded_batch"),
+        F.struct(*[F.col(c) for c in prepare.SALE_ORDER]).alias("_loaded"),
+    )
+    later = typed.join(loaded, "salesid").where(F.col("batchid") > F.col("loaded_batch"))
+    same = F.struct(*[F.col(c) for c in prepare.SALE_ORDER]).eqNullSafe(F.col("_loaded"))
+    return later.groupBy("batchid", "salesid").agg(
+        F.first("loaded_batch").alias("loaded_batch"), F.bool_or(~same).alias("changed")
+    )
+
+
+def batch_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per sales batch: staged, rejected, repeated, re-sent and added rows, unmatched keys, net total."""
+    src = read_sources(spark, root)
+    ok = passes(DOMAIN_RULES["sales"])
+    staged = src.sales.groupBy("batchid").agg(
+        F.count(F.lit(1)).alias("staged"),
+        F.count_if(~ok).alias("rejected"),
+        F.count_if(ok).alias("_passing"),
+    )
+    ids = src.sales.where(ok).select("batchid", "salesid").distinct()
+    first = ids.groupBy("salesid").agg(F.min("batchid").alias("_first"))
+    per_batch = ids.join(first, "salesid").groupBy("batchid").agg(
+        F.count(F.lit(1)).alias("_ids"), F.count_if(F.col("batchid") > F.col("_first")).alias("resent")
+    )
+    fact = _mart(spark, root).fact_sales
+    added = fact.groupBy(F.col("insert_date").alias("batchid")).agg(
+        F.count(F.lit(1)).alias("added"),
+        F.count_if(F.col("sk_customer").isNull()).alias("no_customer"),
+        F.count_if(F.col("sk_employee").isNull()).alias("no_employee"),
+        F.count_if(F.col("sk_product").isNull()).alias("no_product"),
+        F.count_if(F.col("sk_date").isNull()).alias("no_date"),
+        F.sum("total_price").cast("decimal(28,2)").alias("net_total"),
+    )
+    zero = F.lit(0).cast("bigint")
+    out = staged.join(per_batch, "batchid", "left").join(added, "batchid", "left")
+    return out.select(
+        "batchid", "staged", "rejected",
+        (F.col("_passing") - F.coalesce(F.col("_ids"), zero)).alias("repeats"),
+        F.coalesce(F.col("resent"), zero).alias("resent"),
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("added", "no_customer", "no_employee", "no_product", "no_date")],
+        "net_total",
+    )
+
+
+def staged_counts_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Row and distinct-key counts of every feed in every batch."""
+    return audits.staged_counts_by_batch(read_sources(spark, root), STAGED_TABLES)
+
+
+def duplicate_sales_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Sale ids delivered more than once, with counts of rows, batches and distinct contents."""
+    return audits.duplicate_sales_audit(read_sources(spark, root).sales)
+
+
+def bad_sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Sale rows that cannot be loaded as they stand, with their reasons, written to their own table."""
+    bad = audits.bad_sales_quarantine(read_sources(spark, root).sales)
+    path = f"{work_dir(spark)}/quarantine-{uuid.uuid4().hex}"
+    bad.write.mode("overwrite").partitionBy("batchid").parquet(path)
+    return spark.read.parquet(path).select(*bad.columns)
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Price per product and delivering batch, with the previous price and whether it changed."""
+    return audits.product_price_history(latest_per_key(spark, root))
+
+
+def late_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per load date: facts, undated facts, facts over 3 and 60 days late, and the largest lag."""
+    wide = _wide(spark, root)
+    lag = F.datediff("insert_date", "sale_date")
+    return wide.groupBy("insert_date").agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.count_if(F.col("sale_date").isNull()).alias("no_date"),
+        F.count_if(lag > 3).alias("late"),
+        F.count_if(lag > 60).alias("very_late"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
+def unmatched_sales_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per load date and lookup, facts without a key, split by NULL feed value or unknown value."""
+    src = read_sources(spark, root)
+    fact = _mart(spark, root).fact_sales
+    rows = facts.first_deliveries(src).select(
+        F.col("salesid").alias("sales_id"), "customerid", "salespersonid", "productid", "salesdate"
+    )
+    joined = fact.join(rows, "sales_id")
+    lookups = [
+        ("customer", "customerid", "sk_customer"),
+        ("employee", "salespersonid", "sk_employee"),
+        ("product", "productid", "sk_product"),
+        ("date", "salesdate", "sk_date"),
+    ]
+    stacked = joined.select(
+        "insert_date",
+        F.explode(F.array(*[
+            F.struct(F.lit(name).alias("key_name"),
+                     F.when(F.col(feed).isNull(), F.lit("null_in_feed"))
+                     .when(F.col(sk).isNull(), F.lit("unknown")).alias("reason"))
+            for name, feed, sk in lookups
+        ])).alias("u"),
+    ).select("insert_date", "u.key_name", "u.reason").where(F.col("reason").isNotNull())
+    return stacked.groupBy("insert_date", "key_name", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+def surrogate_key_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Per fact: its batch, date key, the start of the bound customer and employee versions, product found."""
+    m = _mart(spark, root)
+    c = m.dim_customer.select("sk_customer", F.col("start_date").alias("customer_start_date"))
+    e = m.dim_employee.select("sk_employee", F.col("start_date").alias("employee_start_date"))
+    return m.fact_sales.join(c, "sk_customer", "left").join(e, "sk_employee", "left").select(
+        "sales_id", F.col("insert_date").alias("batchid"), "sk_date", "customer_start_date",
+        "employee_start_date", F.col("sk_product").isNotNull().alias("product_found"),
+    )
+
+
+# --- landing, archives and staging ----------------------------------------
+
+def _listing(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/landing_files.parquet")
+
+
+def _archives(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/landing_archives.parquet")
+
+
+def batch_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Feed files of every dated batch folder in the landing listing."""
+    return landing.batch_manifest(_listing(spark, root), LANDING_ROOT)
+
+
+def feed_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest files of known feeds with their staging table and delimiter."""
+    return landing.feed_routing(batch_manifest(spark, root))
+
+
+def next_batch(spark: SparkSession, root: str, after: dt.date = EXAMPLE_WATERMARK) -> DataFrame:
+    """The earliest batch folder after ``after``; fails when none is pending."""
+    return spark.createDataFrame([(landing.next_batch(batch_manifest(spark, root), after),)], "batch_date date")
+
+
+def staging_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Which batch each staging table holds after each batch is staged in order."""
+    return landing.staging_refresh(feed_routing(spark, root), staging.STAGING_TABLES)
+
+
+def stage_next_batch(spark: SparkSession, root: str, after: dt.date = EXAMPLE_WATERMARK) -> DataFrame:
+    """Stage the batch after ``after``: tables its files touch are replaced with its typed
+    rows, others keep what they held.  The staged feed tables stand in for the files."""
+    routed = feed_routing(spark, root).cache()
+    src = read_sources(spark, root)
+    feed_rows = {t: src.table(t) for t in staging.STAGING_TABLES}
+    area = f"{work_dir(spark)}/staging-{uuid.uuid4().hex}"
+    held = landing.staging_refresh(routed.where(F.col("batch_date") <= F.lit(after)), staging.STAGING_TABLES)
+    before = held.where(F.col("batch_date") == held.agg(F.max("batch_date")).first()[0])
+    staging.stage_tables(spark, feed_rows, {r["table_name"]: r["held_batch"] for r in before.collect()
+                                            if r["held_batch"] is not None}, area)
+    batch = landing.next_batch(routed, after)
+    touched = routed.where(F.col("batch_date") == F.lit(batch)).select("table_name").distinct().collect()
+    staging.stage_tables(spark, feed_rows, {r["table_name"]: batch for r in touched}, area)
+    routed.unpersist()
+    return staging.staging_summary(spark, area, staging.STAGING_TABLES)
+
+
+def archive_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Safe file members under 'export/' of every landing archive, top folder stripped."""
+    return archives.archive_extract(_archives(spark, root), "export/")
+
+
+def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-cased header names of every CSV member, in file order."""
+    return delimited.normalize_headers(archive_extract(spark, root)).select("archive_path", "member_path", "columns")
+
+
+def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every data line of every CSV member as a map from header name to field text."""
+    return delimited.csv_scan(archive_extract(spark, root))
+
+
+def header_layout_check(spark: SparkSession, root: str) -> DataFrame:
+    """CSV members whose header differs from their feed's layout."""
+    return delimited.header_layout_check(archive_extract(spark, root))
+
+
+def stamp_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The batch date of every parsed record, from its folder name."""
+    return delimited.stamp_batch(csv_scan(spark, root))
+
+
+def staging_append(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed sales records appended, bound by column name, to a new typed sales staging table."""
+    records = csv_scan(spark, root)
+    sales = records.where(F.split_part(F.substring_index("member_path", "/", -1), F.lit("."), F.lit(2)) == "sales")
+    stamped = sales.join(delimited.stamp_batch(sales), ["archive_path", "member_path", "record_no"])
+    path = f"{work_dir(spark)}/staging-sales-{uuid.uuid4().hex}"
+    return staging.staging_append(stamped, path)

@@ -23,3 +23,101 @@ def parsed_values(df: DataFrame, column: str, value_name: str, parser: str, keep
     rows = df if keep_null else df.where(F.col(column).isNotNull())
     counted = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
     return counted.select(F.col(column), _PARSERS[parser](F.col(column)).alias(value_name), "n_rows")
+
+
+def classify_deliveries(rows: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+    """Each (batch, key) delivery compared with the key's open version just before it.
+
+    After any delivery the key's open version holds that delivery's values,
+    so the version open before a batch equals the key's previous delivery.
+    Adds ``has_current`` (a previous delivery exists), ``n_changed`` and
+    ``kind`` ('new', 'changed' or NULL for unchanged).
+    """
+    from pyspark.sql import Window
+
+    by_key = Window.partitionBy(key).orderBy("batchid")
+    prev = F.lag(F.struct(*[F.col(t) for t in tracked])).over(by_key)
+    has_prev = F.lag("batchid").over(by_key).isNotNull()
+    n = F.lit(0)
+    for t in tracked:
+        n = n + F.when(prev[t].eqNullSafe(F.col(t)), 0).otherwise(1)
+    return (
+        rows.withColumn("has_current", has_prev)
+        .withColumn("n_changed", F.when(F.col("has_current"), n.cast("int")))
+        .withColumn(
+            "kind",
+            F.when(~F.col("has_current"), F.lit("new")).when(F.col("n_changed") > 0, F.lit("changed")),
+        )
+    )
+
+
+def staged_counts_by_batch(sources, staged_names: dict[str, str]) -> DataFrame:
+    """Rows, distinct first-column keys and NULL keys of every feed in every batch."""
+    from martforge.operators.checks import union_all
+
+    frames = []
+    for table, name in staged_names.items():
+        df = sources.table(table)
+        first = df.columns[0]
+        frames.append(
+            df.groupBy("batchid").agg(
+                F.lit(name).alias("table_name"),
+                F.count(F.lit(1)).alias("rows"),
+                F.count_distinct(first).alias("keys"),
+                F.count_if(F.col(first).isNull()).alias("null_keys"),
+            )
+        )
+    return union_all(frames)
+
+
+def duplicate_sales_audit(sales: DataFrame) -> DataFrame:
+    """Sale ids delivered more than once: rows, batches, distinct contents, first and last batch."""
+    content = [c for c in sales.columns if c not in ("salesid", "batchid")]
+    return (
+        sales.where(F.col("salesid").isNotNull())
+        .groupBy("salesid")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_distinct("batchid").alias("n_batches"),
+            # Distinct contents with NULL equal to NULL: count distinct structs,
+            # which are never NULL themselves.
+            F.count_distinct(F.struct(*[F.col(c) for c in content])).alias("n_versions"),
+            F.min("batchid").alias("first_batch"),
+            F.max("batchid").alias("last_batch"),
+        )
+        .where("n_rows > 1")
+    )
+
+
+QUARANTINE_REASONS = ["null_salesid", "missing_salesdate", "bad_salesdate", "long_transaction", "bad_discount"]
+
+
+def bad_sales_quarantine(sales: DataFrame) -> DataFrame:
+    """Staged sale rows that cannot be loaded as they stand, with comma-joined reasons."""
+    d = F.col("salesdate")
+    disc = F.col("discount")
+    checks = {
+        "null_salesid": F.col("salesid").isNull(),
+        "missing_salesdate": d.isNull() | (d == ""),
+        "bad_salesdate": d.isNotNull() & (d != "") & P.parse_compact_date(d).isNull(),
+        "long_transaction": F.length("transactionnumber") > 255,
+        "bad_discount": disc.isNotNull() & (disc != "") & P.to_decimal(disc, 6, 2).isNull(),
+    }
+    reasons = F.concat_ws(",", *[F.when(checks[r], F.lit(r)) for r in QUARANTINE_REASONS])
+    return sales.withColumn("reasons", reasons).where(F.col("reasons") != "")
+
+
+def product_price_history(latest: DataFrame) -> DataFrame:
+    """Price per (product, delivering batch) with the previous delivery's price and a change flag."""
+    from pyspark.sql import Window
+
+    by_product = Window.partitionBy("productid").orderBy("batchid")
+    prev = F.lag("price").over(by_product)
+    first = F.lag("batchid").over(by_product).isNull()
+    return latest.select(
+        "productid",
+        "batchid",
+        "price",
+        prev.alias("previous_price"),
+        F.when(first, F.lit(False)).otherwise(~prev.eqNullSafe(F.col("price"))).alias("changed"),
+    )

@@ -263,7 +263,9 @@ def retry_batch_load(spark: SparkSession, sources: Sources, mart: str, batch: dt
     return load_batch(spark, sources, mart, batch, after)[0]
 
 
-def load_pending_batches(spark: SparkSession, sources: Sources, mart: str) -> list[dt.date]:
+def load_pending_batches(
+    spark: SparkSession, sources: Sources, mart: str, upto: dt.date | None = None
+) -> list[dt.date]:
     """Load every staged batch after the last logged one, in date order; return the batches loaded.
 
     All pending batches are applied in one set-based pass (see
@@ -271,12 +273,13 @@ def load_pending_batches(spark: SparkSession, sources: Sources, mart: str) -> li
     snapshots and fact partition exactly as loading them one by one would.
     The integrity checks run next, and only then are the batches logged,
     oldest first, so a stopped run resumes at the first unlogged batch.
-    Stops quietly when nothing is pending.
+    Stops quietly when nothing is pending.  With ``upto``, batches after it
+    stay pending.
     """
     from martforge.plans import catchup
 
     after = watermark(spark, mart)
-    batches = pending_batches(sources, after)
+    batches = [b for b in pending_batches(sources, after) if upto is None or b <= upto]
     if not batches:
         return []
     state = state_as_of(spark, mart, after)

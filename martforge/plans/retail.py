@@ -195,16 +195,22 @@ def batch_dates(sources: Sources) -> DataFrame:
 
 
 def fingerprint(spark: SparkSession, root: str) -> str:
-    """A short digest of the staged tables' files (paths, sizes, modification times).
+    """A short digest of the staged tables' files (paths, sizes, modification times)
+    and of this library's code.
 
-    Used to recognise that a stored rebuild was made from the same inputs.
+    Used to recognise that a stored result was made from the same inputs by the same code.
     Only file metadata is read, through the Hadoop file system of ``root``.
     """
     import hashlib
 
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    import pathlib
+
     digest = hashlib.sha256()
+    package = pathlib.Path(__file__).resolve().parents[1]
+    for src_file in sorted(package.rglob("*.py")):
+        digest.update(src_file.read_bytes())
     for name in sorted(STAGED_TABLES.values()):
         path = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
         fs = path.getFileSystem(conf)
