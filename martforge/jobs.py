@@ -614,3 +614,13 @@ def staging_append(spark: SparkSession, root: str) -> DataFrame:
     stamped = sales.join(delimited.stamp_batch(sales), ["archive_path", "member_path", "record_no"])
     path = f"{work_dir(spark)}/staging-sales-{uuid.uuid4().hex}"
     return staging.staging_append(stamped, path)
+
+
+def domain_violations_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch and domain rule, how many staged rows break it (zero counts of
+    delivered feeds included): the report the loader writes with every batch,
+    for following rejected rows over time."""
+    src = read_sources(spark, root)
+    return union_all([
+        checks.rule_violations(src.table(t), rules, by=["batchid"]) for t, rules in DOMAIN_RULES.items()
+    ])
