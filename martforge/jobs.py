@@ -180,6 +180,29 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 # --- facts and reports ---------------------------------------------------
 
+def net_line_total(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (quantity, price, discount) triples of the staged sales, priced with the
+    product dimension as it stood after each sale's batch, with their net total."""
+    src = read_sources(spark, root)
+    sales = conform(src.sales, "sales").select("productid", "quantity", "discount", "batchid")
+    deliveries = history.product_deliveries(src)
+    s, d = sales.alias("s"), deliveries.select("product_id", "product_price", "batchid", "valid_until").alias("d")
+    priced = s.join(
+        d,
+        (F.col("s.productid") == F.col("d.product_id"))
+        & (F.col("d.batchid") <= F.col("s.batchid"))
+        & (F.col("d.valid_until").isNull() | (F.col("s.batchid") < F.col("d.valid_until"))),
+        "inner",
+    ).select(F.col("s.quantity").alias("quantity"), F.col("d.product_price").alias("price"),
+             F.col("s.discount").alias("discount"))
+    triples = priced.where(
+        F.col("quantity").isNotNull() & F.col("price").isNotNull() & F.col("discount").isNotNull()
+    ).distinct()
+    from martforge.functions.money import net_line_total as _net
+
+    return triples.withColumn("net_total", _net("quantity", "price", "discount"))
+
+
 def fact_sales_wide(spark: SparkSession, root: str) -> DataFrame:
     """Each fact with the attributes it was bound to at load time."""
     return _wide(spark, root).select(*facts.WIDE_COLUMNS)

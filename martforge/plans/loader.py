@@ -106,10 +106,14 @@ def state_as_of(spark: SparkSession, mart: str, batch: dt.date) -> dict[str, Dat
     """The three dimensions as stored after ``batch`` (empty before the first batch)."""
     out = {}
     for name, schema in DIM_SCHEMAS.items():
-        if batch == FLOOR:
-            out[name] = spark.createDataFrame([], schema)
-        else:
-            out[name] = spark.read.schema(schema).parquet(f"{mart}/{name}/batch_date={batch}")
+        out[name] = spark.createDataFrame([], schema)
+        if batch != FLOOR:
+            # A dimension still empty after a batch has no rows to write, so a
+            # set-based load leaves no snapshot folder for it.
+            try:
+                out[name] = spark.read.schema(schema).parquet(f"{mart}/{name}/batch_date={batch}")
+            except AnalysisException:
+                pass
     return out
 
 

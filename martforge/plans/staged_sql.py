@@ -299,3 +299,10 @@ STREAM_SALES_BY_DAY_SQL = STAR_MART + """SELECT salesdate, count(*) AS sales, CA
 
 STREAM_CUSTOMER_UPSERTS_SQL = STAR_MART + """SELECT customerid, firstname, middleinitial, lastname, cityid, address,
   batchid FROM cust1 QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY batchid DESC) = 1"""
+
+NET_LINE_TOTAL_SQL = STAR_MART + f"""SELECT DISTINCT s.quantity, p.product_price AS price, s.discount,
+  CAST(CAST(s.quantity AS DECIMAL(10,0)) * (p.product_price - p.product_price * s.discount) AS DECIMAL(18,2)) AS net_total
+  FROM ({_SALES_TYPED_ALL}) s
+  JOIN prod_deliveries p ON p.product_id = s.productid AND p.batchid <= s.batchid
+       AND (p.valid_until IS NULL OR s.batchid < p.valid_until)
+  WHERE s.quantity IS NOT NULL AND p.product_price IS NOT NULL AND s.discount IS NOT NULL"""

@@ -95,3 +95,22 @@ def stamp_batch(records: DataFrame) -> DataFrame:
         "archive_path", "member_path", "record_no",
         F.when(folder.rlike("^[0-9]{8}$"), F.try_to_date(folder, "yyyyMMdd")).alias("batchid"),
     )
+
+
+def read_feed_files(spark, paths: list[str], delimiter: str, layout: list[str]):
+    """Read delimited feed files straight from storage, all fields as text.
+
+    Files must share ``layout`` (lower-cased header names in file order);
+    ``enforceSchema`` is off so a file whose header names or order differ
+    fails the read instead of binding columns by position.  The byte-order
+    mark is dropped, 'NA' and zip codes with leading zeros stay text, and
+    '""' inside quotes is one quote.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    schema = StructType([StructField(c, StringType()) for c in layout])
+    return (
+        spark.read.option("header", "true").option("sep", delimiter).option("quote", '"')
+        .option("escape", '"').option("enforceSchema", "false").option("encoding", "UTF-8")
+        .schema(schema).csv(paths)
+    )

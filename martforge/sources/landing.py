@@ -95,3 +95,15 @@ def staging_refresh(routed: DataFrame, tables: list[str]) -> DataFrame:
     return grid.join(touched, ["batch_date", "table_name"], "left").select(
         "batch_date", "table_name", F.last("_touched", ignorenulls=True).over(carried).alias("held_batch")
     )
+
+
+def landing_listing(spark: SparkSession, root: str) -> DataFrame:
+    """List every file below ``root`` (any depth) as path, size, modified.
+
+    Uses the binary-file source without reading contents: only the file
+    metadata columns are selected, so the scan prunes the content column.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.select(
+        "path", F.col("length").alias("size"), F.col("modificationTime").cast("timestamp_ntz").alias("modified")
+    )

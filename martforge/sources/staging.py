@@ -90,3 +90,28 @@ def staging_summary(spark: SparkSession, staging_root: str, tables: list[str]) -
 
 
 STAGING_TABLES = list(TYPING)
+
+
+def stage_files(spark: SparkSession, routed: DataFrame, batch: dt.date, staging_root: str) -> list[str]:
+    """Stage one batch straight from its feed files.
+
+    ``routed`` is the output of feed routing.  For every staging table the
+    batch touches, its files are read with the feed's delimiter and layout
+    (a file whose header differs fails the read), stamped with the batch
+    date, typed, and written over the table; other tables keep their rows.
+    Only the file paths of the batch reach the driver.
+    """
+    from martforge.plans.retail import FEEDS, LAYOUTS
+    from martforge.sources.delimited import read_feed_files
+
+    files = routed.where(F.col("batch_date") == F.lit(batch)).select("path", "feed").collect()
+    by_feed: dict[str, list[str]] = {}
+    for r in files:
+        by_feed.setdefault(r["feed"], []).append(r["path"])
+    staged = []
+    for feed, paths in sorted(by_feed.items()):
+        table, sep = FEEDS[feed]
+        rows = read_feed_files(spark, sorted(paths), sep, LAYOUTS[feed]).withColumn("batchid", F.lit(batch))
+        conform(rows, table).write.mode("overwrite").parquet(f"{staging_root}/{table}")
+        staged.append(table)
+    return staged

@@ -53,3 +53,56 @@ def test_manifest_routing_and_next_batch(spark):
             for r in staging_refresh(routed, ["sales", "employee"]).collect()}
     assert held[(dt.date(2024, 1, 3), "sales")] == dt.date(2024, 1, 2)
     assert held[(dt.date(2024, 1, 2), "employee")] is None
+
+
+def test_files_round_trip(spark, scratch):
+    import os
+
+    from martforge.plans.bootstrap import bootstrap_mart
+    from martforge.sources.delimited import read_feed_files
+    from martforge.sources.landing import landing_listing
+
+    # An invented landing folder: BOM, CamelCase header, quoted fields, 'NA' code, zip with leading zero.
+    os.makedirs(f"{scratch}/in/20240102/retry")
+    with open(f"{scratch}/in/20240102/20240102.cities.csv", "wb") as fh:
+        fh.write("﻿CityID;CityName;Zipcode;CountryID\r\n1;\"A;B\";00123;7\r\n2;NA;;".encode())
+    with open(f"{scratch}/in/20240102/retry/20240102.sales.csv", "wb") as fh:
+        fh.write(b"SalesPersonID;SalesID\n1;2\n")
+    listing = landing_listing(spark, f"{scratch}/in")
+    # The listing holds fully qualified paths, so the root is given the same way.
+    manifest = batch_manifest(listing, f"file:{scratch}/in")
+    assert sorted(r["feed"] for r in manifest.collect()) == ["cities", "sales"]
+    rows = read_feed_files(spark, [f"{scratch}/in/20240102/20240102.cities.csv"], ";",
+                           ["cityid", "cityname", "zipcode", "countryid"]).collect()
+    assert [tuple(r) for r in rows] == [("1", "A;B", "00123", "7"), ("2", "NA", None, None)]
+    made = bootstrap_mart(spark, f"{scratch}/stg", f"{scratch}/mart")
+    assert len(made) == 11
+    assert bootstrap_mart(spark, f"{scratch}/stg", f"{scratch}/mart") == []
+    assert spark.read.parquet(f"{scratch}/mart/fact_sales").columns[0] == "sk_date"
+
+
+def test_stage_files_replaces_only_touched_tables(spark, scratch):
+    import os
+
+    from martforge.sources.staging import stage_files
+
+    # Invented feed files for two batches; the second carries no cities file.
+    for day, body in [("20240102", "CityID;CityName;Zipcode;CountryID\n1;Alpha;00123;7\n"),
+                      ("20240103", None)]:
+        os.makedirs(f"{scratch}/in/{day}")
+        if body:
+            with open(f"{scratch}/in/{day}/{day}.cities.csv", "w") as fh:
+                fh.write(body)
+        with open(f"{scratch}/in/{day}/{day}.sales.csv", "w") as fh:
+            fh.write(f"SalesID;SalesPersonID;CustomerID;ProductID;Quantity;Discount;TotalPrice;SalesDate;TransactionNumber\n"
+                     f"1;2;3;4;5;;1,000.00;{day};T\n")
+    listing = spark.createDataFrame([(f"{scratch}/in/{d}/{f}",) for d in ("20240102", "20240103")
+                                     for f in os.listdir(f"{scratch}/in/{d}")], "path string")
+    routed = feed_routing(batch_manifest(listing, f"{scratch}/in"))
+    assert stage_files(spark, routed, dt.date(2024, 1, 2), f"{scratch}/stg") == ["cities", "sales"]
+    assert stage_files(spark, routed, dt.date(2024, 1, 3), f"{scratch}/stg") == ["sales"]
+    cities = spark.read.parquet(f"{scratch}/stg/cities").collect()
+    sales = spark.read.parquet(f"{scratch}/stg/sales").collect()
+    assert [(r["zipcode"], r["batchid"]) for r in cities] == [("00123", dt.date(2024, 1, 2))]
+    assert [(str(r["totalprice"]), r["salesdate"], r["batchid"]) for r in sales] == [
+        ("1000.00", dt.date(2024, 1, 3), dt.date(2024, 1, 3))]

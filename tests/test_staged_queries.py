@@ -13,7 +13,7 @@ CASES = [
     "null_safe_diff", "changed_rows", "new_or_changed_rows", "unseen_or_changed_rows", "exclude_loaded",
     "late_sales_report", "unmatched_sales_keys", "surrogate_key_lookup", "batch_reconciliation",
     "dimension_projection", "scd2_insert", "scd1_upsert", "load_watermark", "load_next_batch", "check_unique",
-    "check_references", "star_report", "domain_violations_by_batch",
+    "check_references", "star_report", "domain_violations_by_batch", "net_line_total",
 ]
 
 
