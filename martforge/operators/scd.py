@@ -29,7 +29,8 @@ CLOSE_ON_BATCH = "on_batch"        # end_date = the replacing batch's date (half
 CLOSE_DAY_BEFORE = "day_before"    # end_date = the day before (closed interval)
 
 
-def _end_of(next_start, close: str):
+def end_of(next_start, close: str):
+    """The end date of a version replaced by one starting on ``next_start``."""
     if close == CLOSE_ON_BATCH:
         return next_start
     if close == CLOSE_DAY_BEFORE:
@@ -61,7 +62,7 @@ def scd2_history(
         F.col(key),
         *[F.col(t) for t in tracked],
         F.col(batch_col).alias("start_date"),
-        F.coalesce(_end_of(nxt, close), F.lit(OPEN_END)).alias("end_date"),
+        F.coalesce(end_of(nxt, close), F.lit(OPEN_END)).alias("end_date"),
         nxt.isNull().alias("is_current"),
     )
 
@@ -126,7 +127,7 @@ def scd2_apply(
     closed = (
         dim.join(changed, key, "left")
         .withColumn("_close", F.col("is_current") & F.col("_chg").isNotNull())
-        .withColumn("end_date", F.when(F.col("_close"), _end_of(F.lit(batch), close)).otherwise(F.col("end_date")))
+        .withColumn("end_date", F.when(F.col("_close"), end_of(F.lit(batch), close)).otherwise(F.col("end_date")))
         .withColumn("is_current", F.when(F.col("_close"), F.lit(False)).otherwise(F.col("is_current")))
         .select(*dim.columns)
     )

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from martforge.functions.compare import differs
 from martforge.operators.checks import rule_violations, union_all
 from martforge.operators.keys import assign_dense_keys
-from martforge.operators.scd import CLOSE_DAY_BEFORE, CLOSE_ON_BATCH, OPEN_END, _end_of
+from martforge.operators.scd import CLOSE_DAY_BEFORE, CLOSE_ON_BATCH, OPEN_END, end_of
 from martforge.plans import facts, prepare
 from martforge.plans.history import DIM_CUSTOMER_COLUMNS, DIM_EMPLOYEE_COLUMNS, DIM_PRODUCT_COLUMNS
 from martforge.plans.retail import DOMAIN_RULES, Sources
@@ -73,7 +73,7 @@ def scd2_continue(
     new_rows = both.select(
         F.col(sk), F.col(key), *[F.col(t) for t in tracked],
         F.col("batchid").alias("start_date"),
-        F.coalesce(_end_of(F.col("_next_start"), close), F.lit(OPEN_END)).alias("end_date"),
+        F.coalesce(end_of(F.col("_next_start"), close), F.lit(OPEN_END)).alias("end_date"),
         F.col("_next_start").isNull().alias("is_current"),
         F.col("_next_start"),
     )

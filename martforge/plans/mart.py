@@ -6,7 +6,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from martforge.plans import facts, history
@@ -67,10 +66,7 @@ def rebuild_mart(src: Sources, path: str) -> Mart:
     deliveries = stored(history.product_deliveries(src), "product_deliveries")
     keys = history.product_keys(deliveries)
     dim_product = stored(history.product_dimension_from(deliveries, keys), "dim_product")
-    validity = dim_product.select("product_id", "sk_product").join(
-        deliveries.select("product_id", "product_price", F.col("batchid").alias("valid_from"), "valid_until"),
-        "product_id",
-    )
+    validity = facts.product_validity(deliveries, dim_product)
     fact = facts.fact_sales(src, customers, employees, validity)
     stored(fact, "fact_sales", "insert_date")
     spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/_complete")

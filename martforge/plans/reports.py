@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.dates import date_of_key
 
 SUM_TYPE = "decimal(28,2)"
 
@@ -165,8 +164,3 @@ def approx_top_products(fact: DataFrame, dim_product: DataFrame, share: float =
     )
     keys = dim_product.select("sk_product", "product_id")
     return kept.join(keys, "sk_product").select("product_id", F.col("count_est").cast("bigint").alias("count_est"))
-
-
-def month_label(sk_date_col: str) -> list:
-    d = date_of_key(sk_date_col)
-    return [F.year(d).alias("year"), F.month(d).alias("month_id")]
