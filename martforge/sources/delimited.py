@@ -41,35 +41,52 @@ def csv_members(members: DataFrame) -> DataFrame:
     )
 
 
+def _split_lines(content: Column) -> Column:
+    """Non-empty lines of a member: UTF-8 text, byte-order mark dropped, CRLF or LF ends."""
+    text = F.regexp_replace(F.decode(content, "UTF-8"), "^\ufeff", "")
+    return F.filter(F.split(text, "\r?\n"), lambda x: x != "")
+
+
+def _header_names(line: Column, delimiter: Column) -> Column:
+    fields = F.filter(_parse_line(line, delimiter), lambda x: x.isNotNull())
+    return F.transform(fields, lambda x: F.lower(x))
+
+
 def member_lines(members: DataFrame) -> DataFrame:
     """Non-empty lines of each CSV member with their position (0 = header)."""
-    text = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "^\ufeff", "")
-    lines = F.filter(F.split(text, "\r?\n"), lambda x: x != "")
-    return members.select(
-        "archive_path", "member_path", "feed", "delimiter", F.posexplode(lines).alias("line_no", "line")
+    return csv_members(members).select(
+        "archive_path", "member_path", "feed", "delimiter",
+        F.posexplode(_split_lines(F.col("content"))).alias("line_no", "line"),
     )
 
 
 def normalize_headers(members: DataFrame) -> DataFrame:
     """Each CSV member's header names, lower-cased, in file order."""
-    lines = member_lines(csv_members(members)).where(F.col("line_no") == 0)
-    fields = F.filter(_parse_line(F.col("line"), F.col("delimiter")), lambda x: x.isNotNull())
-    return lines.select(
+    lines = csv_members(members).withColumn("_lines", _split_lines(F.col("content")))
+    return lines.where(F.size("_lines") > 0).select(
         "archive_path", "member_path", "feed", "delimiter",
-        F.transform(fields, lambda x: F.lower(x)).alias("columns"),
+        _header_names(F.element_at("_lines", 1), F.col("delimiter")).alias("columns"),
     )
 
 
 def csv_scan(members: DataFrame) -> DataFrame:
     """One row per data line: archive_path, member_path, record_no (from 1) and
-    fields, a map from lower-cased header name to the field text."""
-    headers = normalize_headers(members).select("archive_path", "member_path", "columns")
-    lines = member_lines(csv_members(members)).where(F.col("line_no") > 0)
+    fields, a map from lower-cased header name to the field text.
+
+    The header is parsed once per member and carried onto its lines by the
+    explode itself, so lines are never joined back to their header.
+    """
+    lines = csv_members(members).withColumn("_lines", _split_lines(F.col("content"))).where(F.size("_lines") > 0)
+    exploded = lines.select(
+        "archive_path", "member_path", "delimiter",
+        _header_names(F.element_at("_lines", 1), F.col("delimiter")).alias("columns"),
+        F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("pos", "line"),
+    )
     values = _parse_line(F.col("line"), F.col("delimiter"))
-    return lines.join(headers, ["archive_path", "member_path"]).select(
+    return exploded.select(
         "archive_path",
         "member_path",
-        F.col("line_no").cast("int").alias("record_no"),
+        (F.col("pos") + 1).cast("int").alias("record_no"),
         F.map_from_arrays(F.col("columns"), F.slice(values, 1, F.size("columns"))).alias("fields"),
     )
 

@@ -106,3 +106,35 @@ def test_stage_files_replaces_only_touched_tables(spark, scratch):
     assert [(r["zipcode"], r["batchid"]) for r in cities] == [("00123", dt.date(2024, 1, 2))]
     assert [(str(r["totalprice"]), r["salesdate"], r["batchid"]) for r in sales] == [
         ("1000.00", dt.date(2024, 1, 3), dt.date(2024, 1, 3))]
+
+
+def test_csv_scan_matches_python_parser_on_archives(spark):
+    import csv
+    import os
+
+    import pyarrow.parquet as pq
+
+    from martforge.plans.retail import FEEDS
+    from tests.oracle import data_dir
+
+    root = data_dir("sf0.001")
+    table = pq.read_table(os.path.join(root, "landing_archives.parquet")).to_pylist()
+    want = {}
+    for arc in table:
+        with zipfile.ZipFile(io.BytesIO(arc["content"])) as zf:
+            for name in zf.namelist():
+                rel = safe_member(name, "export/")
+                if rel is None or not rel.endswith(".csv"):
+                    continue
+                feed = rel.split("/")[-1].split(".")[1] if rel.count(".") >= 2 else None
+                if feed not in FEEDS:
+                    continue
+                text = zf.read(name).decode("utf-8").removeprefix("﻿")
+                lines = [ln for ln in text.replace("\r\n", "\n").split("\n") if ln != ""]
+                rows = list(csv.reader(lines, delimiter=FEEDS[feed][1], quotechar='"', doublequote=True))
+                header = [h.lower() for h in rows[0]]
+                for i, row in enumerate(rows[1:], start=1):
+                    want[(arc["path"], rel, i)] = {h: (v if v != "" else None) for h, v in zip(header, row)}
+    members = archive_extract(spark.read.parquet(os.path.join(root, "landing_archives.parquet")), "export/")
+    got = {(r["archive_path"], r["member_path"], r["record_no"]): r["fields"] for r in csv_scan(members).collect()}
+    assert got == want
