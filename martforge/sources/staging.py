@@ -115,3 +115,22 @@ def stage_files(spark: SparkSession, routed: DataFrame, batch: dt.date, staging_
         conform(rows, table).write.mode("overwrite").parquet(f"{staging_root}/{table}")
         staged.append(table)
     return staged
+
+
+def read_staging(spark: SparkSession, staging_root: str):
+    """The staging area as loader input: one DataFrame per staging table.
+
+    A table never staged reads as an empty typed table.  Tables keep the rows
+    of the last batch that touched them, so a batch without a cities file
+    finds no cities of its own date and its customers get no geography.
+    """
+    from martforge.plans.bootstrap import STAGING_SCHEMAS
+    from martforge.plans.retail import Sources
+
+    frames = {}
+    for table, schema in STAGING_SCHEMAS.items():
+        try:
+            frames[table] = spark.read.parquet(f"{staging_root}/{table}")
+        except AnalysisException:
+            frames[table] = spark.createDataFrame([], schema)
+    return Sources(**frames)

@@ -138,3 +138,33 @@ def test_csv_scan_matches_python_parser_on_archives(spark):
     members = archive_extract(spark.read.parquet(os.path.join(root, "landing_archives.parquet")), "export/")
     got = {(r["archive_path"], r["member_path"], r["record_no"]): r["fields"] for r in csv_scan(members).collect()}
     assert got == want
+
+
+def test_staging_area_feeds_the_loader(spark, scratch):
+    import os
+
+    from martforge.plans import loader
+    from martforge.sources.staging import read_staging, stage_files
+
+    # Invented two-batch landing folder; the second batch re-sends the sale and adds one.
+    for day, sales in [("20240102", ["1;7;3;4;2;0.1;1;20240102;T"]),
+                       ("20240103", ["1;7;3;4;9;0.1;1;20240103;T", "2;7;3;4;1;;1;20240103;U"])]:
+        os.makedirs(f"{scratch}/in/{day}")
+        with open(f"{scratch}/in/{day}/{day}.sales.csv", "w") as fh:
+            fh.write("SalesID;SalesPersonID;CustomerID;ProductID;Quantity;Discount;TotalPrice;SalesDate;"
+                     "TransactionNumber\n" + "\n".join(sales))
+        with open(f"{scratch}/in/{day}/{day}.products.csv", "w") as fh:
+            fh.write("ProductID;ProductName;Price;CategoryID;Class;ModifyDate;Resistant;IsAllergic;VitalityDays\n"
+                     "4;Tea;10.00;1;A;2024-01-01 00:00:00;x;True;5\n")
+    listing = spark.createDataFrame([(f"{scratch}/in/{d}/{f}",) for d in ("20240102", "20240103")
+                                     for f in os.listdir(f"{scratch}/in/{d}")], "path string")
+    routed = feed_routing(batch_manifest(listing, f"{scratch}/in"))
+    mart = f"{scratch}/mart"
+    for day in (dt.date(2024, 1, 2), dt.date(2024, 1, 3)):
+        assert next_batch(routed, loader.watermark(spark, mart)) == day
+        stage_files(spark, routed, day, f"{scratch}/stg")
+        loader.load_next_batch(spark, read_staging(spark, f"{scratch}/stg"), mart)
+    facts = {r["sales_id"]: r for r in loader.read_loaded(spark, mart)["fact_sales"].collect()}
+    assert set(facts) == {1, 2}
+    assert str(facts[1]["total_price"]) == "18.00" and facts[1]["insert_date"] == dt.date(2024, 1, 2)
+    assert str(facts[2]["total_price"]) == "10.00"
