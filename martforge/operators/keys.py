@@ -37,14 +37,21 @@ def assign_dense_keys(
     """
     order_cols = list(order_cols)
     lead, last = order_cols[:-1], order_cols[-1]
-    df = df.persist()
-    n = df.count()
+    # One pass gives the row count and a quantile sketch of the last ordering
+    # column; nothing is cached, so the input is computed again for the numbering.
+    probes = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
+    stats = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(F.col(last), probes, 4 * MAX_BUCKETS).alias("q"),
+    ).first()
+    n = stats["n"]
     if n == 0:
         return df.withColumn(key_name, F.lit(None).cast("bigint"))
     n_buckets = min(MAX_BUCKETS, max(1, -(-n // target_bucket_rows)))
     if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = sorted(set(df.approxQuantile(last, probs, 0.5 / n_buckets)))
+        step = MAX_BUCKETS / n_buckets
+        picks = [stats["q"][int(round(i * step)) - 1] for i in range(1, n_buckets)]
+        bounds = sorted(set(picks))
         arr = F.array(*[F.lit(b) for b in bounds])
         bucket = F.size(F.filter(arr, lambda b: b <= F.col(last)))
     else:

@@ -122,7 +122,7 @@ def scd2_apply(
     deleted.  New versions take keys after the largest key so far (``top_key``,
     computed when not given), in key order.
     """
-    classified = scd2_classify(incoming, dim, key, tracked, new_when).cache()
+    classified = scd2_classify(incoming, dim, key, tracked, new_when)
     changed = classified.where(F.col("kind") == "changed").select(key).withColumn("_chg", F.lit(True))
     closed = (
         dim.join(changed, key, "left")
@@ -140,9 +140,7 @@ def scd2_apply(
     )
     top = top_key if top_key is not None else (dim.agg(F.max(sk)).first()[0] or 0)
     opened = assign_dense_keys(opened, [key], sk, offset=int(top))
-    result = closed.unionByName(opened.select(*dim.columns))
-    classified.unpersist()
-    return result
+    return closed.unionByName(opened.select(*dim.columns))
 
 
 def scd1_upsert(

@@ -64,7 +64,6 @@ def scd2_continue(
     opens = F.col("_seed") | ~has_prev | differs([prev[t] for t in tracked], [F.col(t) for t in tracked])
     kept = seq.withColumn("_opens", opens).where("_opens")
     versions = kept.withColumn("_next_start", F.lead("batchid").over(by_key))
-    versions = versions.persist()
     fresh = assign_dense_keys(
         versions.where(~F.col("_seed")).drop(sk), ["batchid", key], sk, offset=top_key
     )

@@ -37,8 +37,8 @@ def safe_member(name: str, prefix: str) -> str | None:
 
 def _extract(prefix: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One output frame per member, so a task holds one decompressed member at a time.
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     for info in zf.infolist():
@@ -46,8 +46,9 @@ def _extract(prefix: str):
                         if rel is None:
                             continue
                         data = zf.read(info)
-                        out.append((path, rel, data, len(data)))
-            yield pd.DataFrame(out, columns=["archive_path", "member_path", "content", "size"])
+                        yield pd.DataFrame(
+                            [(path, rel, data, len(data))], columns=["archive_path", "member_path", "content", "size"]
+                        )
 
     return run
 
