@@ -37,20 +37,28 @@ def employee_versions(src: Sources) -> DataFrame:
     return scd2_history(prepared_employees(src), "employee_id", EMPLOYEE_TRACKED, "batchid", CLOSE_DAY_BEFORE)
 
 
-def customer_history(src: Sources) -> DataFrame:
-    """The type 2 customer dimension after every batch."""
-    versions = customer_versions(src)
+def keyed_customers(versions: DataFrame) -> DataFrame:
+    """Customer versions with surrogate keys in (start date, customer id) order."""
     keyed = assign_dense_keys(versions, ["start_date", "customer_id"], "sk_customer")
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
-def employee_history(src: Sources) -> DataFrame:
-    """The type 2 employee dimension after every batch."""
-    versions = employee_versions(src)
+def keyed_employees(versions: DataFrame) -> DataFrame:
+    """Employee versions with surrogate keys in (start date, employee id) order."""
     keyed = assign_dense_keys(versions, ["start_date", "employee_id"], "sk_employee")
     return keyed.select(*DIM_EMPLOYEE_COLUMNS)
 
 
+def customer_history(src: Sources) -> DataFrame:
+    """The type 2 customer dimension after every batch."""
+    return keyed_customers(customer_versions(src))
+
+
+def employee_history(src: Sources) -> DataFrame:
+    """The type 2 employee dimension after every batch."""
+    return keyed_employees(employee_versions(src))
+
+
 def product_deliveries(src: Sources) -> DataFrame:
     """Each product's chosen row in every batch that delivered it, with the batch
     it stays in force until (the next delivering batch, NULL for the last)."""

@@ -61,8 +61,12 @@ def rebuild_mart(src: Sources, path: str) -> Mart:
         writer.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    customers = stored(history.customer_history(src), "dim_customer")
-    employees = stored(history.employee_history(src), "dim_employee")
+    # Versions are written once and numbered from the stored table, so the
+    # preparation is not recomputed for the key assignment.
+    c_versions = stored(history.customer_versions(src), "_customer_versions")
+    customers = stored(history.keyed_customers(c_versions), "dim_customer")
+    e_versions = stored(history.employee_versions(src), "_employee_versions")
+    employees = stored(history.keyed_employees(e_versions), "dim_employee")
     deliveries = stored(history.product_deliveries(src), "product_deliveries")
     keys = history.product_keys(deliveries)
     dim_product = stored(history.product_dimension_from(deliveries, keys), "dim_product")
