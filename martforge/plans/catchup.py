@@ -34,20 +34,19 @@ from martforge.plans.history import DIM_CUSTOMER_COLUMNS, DIM_EMPLOYEE_COLUMNS,
 from martforge.plans.retail import DOMAIN_RULES, Sources
 
 
-def scd2_continue(
+def scd2_continue_versions(
     state: DataFrame,
     rows: DataFrame,
     key: str,
     sk: str,
     tracked: list[str],
-    close: str,
-    top_key: int,
 ) -> DataFrame:
-    """Versions after applying every batch of ``rows`` (one row per key and batch) to ``state``.
+    """The versions that applying every batch of ``rows`` (one row per key and
+    batch) to ``state`` leaves open or opens, before new versions get keys.
 
-    Output: the dimension columns plus ``_next_start``, the start of the
-    version that replaced a row (NULL while open), so snapshots as of any
-    batch can be cut from it.
+    Each key's open version in ``state`` seeds its sequence (``_seed``); a
+    delivery opens a version when it differs from the element before it.
+    ``_next_start`` is the start of the version that replaced a row.
     """
     seed = state.where(F.col("is_current")).select(
         F.col(key), *[F.col(t) for t in tracked], F.col("start_date").alias("batchid"),
@@ -63,7 +62,22 @@ def scd2_continue(
     has_prev = F.lag(F.col("batchid")).over(by_key).isNotNull()
     opens = F.col("_seed") | ~has_prev | differs([prev[t] for t in tracked], [F.col(t) for t in tracked])
     kept = seq.withColumn("_opens", opens).where("_opens")
-    versions = kept.withColumn("_next_start", F.lead("batchid").over(by_key))
+    return kept.withColumn("_next_start", F.lead("batchid").over(by_key))
+
+
+def scd2_continue_keys(
+    versions: DataFrame,
+    state: DataFrame,
+    key: str,
+    sk: str,
+    tracked: list[str],
+    close: str,
+    top_key: int,
+) -> DataFrame:
+    """Dimension rows from :func:`scd2_continue_versions` output: new versions take
+    keys after ``top_key`` in (start, key) order; versions closed before the
+    pending batches come from ``state`` unchanged.  Keeps ``_next_start`` so
+    snapshots as of any batch can be cut."""
     fresh = assign_dense_keys(
         versions.where(~F.col("_seed")).drop(sk), ["batchid", key], sk, offset=top_key
     )
@@ -83,6 +97,20 @@ def scd2_continue(
     return closed_before.select(*new_rows.columns).unionByName(new_rows)
 
 
+def scd2_continue(
+    state: DataFrame,
+    rows: DataFrame,
+    key: str,
+    sk: str,
+    tracked: list[str],
+    close: str,
+    top_key: int,
+) -> DataFrame:
+    """Versions after applying every batch of ``rows`` to ``state`` (both steps above)."""
+    versions = scd2_continue_versions(state, rows, key, sk, tracked)
+    return scd2_continue_keys(versions, state, key, sk, tracked, close, top_key)
+
+
 def scd2_snapshots(versions: DataFrame, batches: list[dt.date], close: str) -> DataFrame:
     """Each batch's snapshot of a type 2 dimension from :func:`scd2_continue` output.
 
@@ -170,14 +198,26 @@ def load_range(
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(f"{mart}/{name}"))
 
+    # Versions are written once and numbered from the stored table, so the
+    # preparation is not recomputed for the key assignment.
+    c_versions = stage(
+        scd2_continue_versions(state["dim_customer"], prepare.prepared_customers(src), "customer_id",
+                               "sk_customer", prepare.CUSTOMER_TRACKED),
+        "customer_versions",
+    )
     customers = stage(
-        scd2_continue(state["dim_customer"], prepare.prepared_customers(src), "customer_id", "sk_customer",
-                      prepare.CUSTOMER_TRACKED, CLOSE_ON_BATCH, keys["sk_customer"]),
+        scd2_continue_keys(c_versions, state["dim_customer"], "customer_id", "sk_customer",
+                           prepare.CUSTOMER_TRACKED, CLOSE_ON_BATCH, keys["sk_customer"]),
         "customers",
     )
+    e_versions = stage(
+        scd2_continue_versions(state["dim_employee"], prepare.prepared_employees(src), "employee_id",
+                               "sk_employee", prepare.EMPLOYEE_TRACKED),
+        "employee_versions",
+    )
     employees = stage(
-        scd2_continue(state["dim_employee"], prepare.prepared_employees(src), "employee_id", "sk_employee",
-                      prepare.EMPLOYEE_TRACKED, CLOSE_DAY_BEFORE, keys["sk_employee"]),
+        scd2_continue_keys(e_versions, state["dim_employee"], "employee_id", "sk_employee",
+                           prepare.EMPLOYEE_TRACKED, CLOSE_DAY_BEFORE, keys["sk_employee"]),
         "employees",
     )
     deliveries = prepare.prepared_products(src).withColumn(
