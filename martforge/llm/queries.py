@@ -12,10 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import bpe, packing, secret_scan, simhash, toxicity
+from martforge.llm import bpe, order_hash, packing, secret_scan, sharding, simhash, toxicity, vector_search
+from martforge.llm.batches import stored
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 TOXIC_FROM = 0.3
+SHARDS = 24
 BASE_SECRETS = ["assign", "access", "hex"]
 
 
@@ -89,3 +91,46 @@ def packing_digests(pieces: DataFrame) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the highest inner product in 1/64 steps."""
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    vectors = table(spark, root, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    return vector_search.top_k(vectors.where("vec_id % 20 = 0"), vectors, 20)
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how alike its fingerprint is to that of an edited copy and of the next document."""
+    texts = order_hash.with_edited_text(table(spark, root, "documents"))
+    versions = F.explode(F.create_map(F.lit(0), F.col("text"), F.lit(1), F.col("edited"))).alias("version", "text")
+    prints = order_hash.order_min_hash(texts.select("doc_id", versions), ["doc_id", "version"])
+    both = prints.groupBy("doc_id").agg(
+        *[F.max(F.when(F.col("version") == v, F.col("fingerprint"))).alias(f"print{v}") for v in (0, 1)]
+    )
+    facts = texts.select(
+        "doc_id", "next_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")
+    )
+    made = stored(facts.join(both.hint("merge"), "doc_id"), "fingerprints")
+    following = made.select(F.col("doc_id").alias("next_id"), F.col("print0").alias("next_print"))
+    return made.join(following, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", order_hash.written(F.col("print0")).alias("fingerprint"),
+        order_hash.written(F.col("print1")).alias("edited_fingerprint"),
+        order_hash.likeness(F.col("print0"), F.col("print1")).alias("near_edited"),
+        order_hash.likeness(F.col("print0"), F.col("next_print")).alias("near_next"),
+    )
+
+
+def shards(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its shard and slot among 24 shards of even row counts, copies kept together."""
+    text = F.coalesce("text", F.lit(""))
+    documents = table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("copies"),
+    )
+    placed = sharding.assign_shards(documents, SHARDS, "copies")
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
