@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import bpe, order_hash, packing, secret_scan, sharding, simhash, toxicity, vector_search
+from martforge.llm import bpe, html_text, order_hash, packing, secret_scan, sharding, simhash, toxicity, vector_search
 from martforge.llm.batches import stored
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -134,3 +134,9 @@ def shards(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: its main text and that text's length."""
+    pages = table(spark, root, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
