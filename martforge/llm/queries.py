@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import bpe, html_text, order_hash, packing, secret_scan, sharding, simhash, toxicity, vector_search
+from martforge.llm import bpe, html_text, licenses, order_hash, packing, secret_scan, sharding, simhash, toxicity, vector_search
 from martforge.llm.batches import stored
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -140,3 +140,15 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Per page: its main text and that text's length."""
     pages = table(spark, root, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its licence, or that of its source if a document there is a licence text.
+
+    A document's path is its id in a folder named after its source.
+    """
+    documents = table(spark, root, "documents").withColumn("path", F.concat_ws("/", "source", F.col("doc_id").cast("string")))
+    found = licenses.find_licenses(documents)
+    return found.select(
+        F.substring_index("path", "/", -1).cast("bigint").alias("doc_id"), "path", "license", "similarity", "found_in"
+    )
