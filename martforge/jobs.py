@@ -20,9 +20,10 @@ from martforge.operators.checks import passes, union_all
 from martforge.operators.scd import OPEN_END
 from martforge.plans import audits, facts, history, loader, prepare, reports
 from martforge.plans.calendar import dim_time
-from martforge.plans.mart import Mart, rebuilt_mart
-from martforge.plans.retail import DOMAIN_RULES, STAGED_TABLES, conform, fingerprint, read_sources
-from martforge.session import work_dir
+from martforge.plans.catchup import DIMENSION_TABLES
+from martforge.plans.mart import Mart, rebuilt_dimension, rebuilt_mart
+from martforge.plans.retail import DOMAIN_RULES, FEEDS, STAGED_TABLES, conform, fingerprint, read_sources
+from martforge.session import stored, work_dir
 from martforge.sources import archives, delimited, landing, staging
 
 # Example parameters of the jobs that take a date.
@@ -38,6 +39,21 @@ def _mart(spark: SparkSession, root: str) -> Mart:
     return rebuilt_mart(spark, read_sources(spark, root), reuse_key=fingerprint(spark, root))
 
 
+def _dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One dimension rebuilt from the feeds it needs; a stored rebuild of the same files is reused."""
+    key = fingerprint(spark, root, DIMENSION_TABLES[name])
+    return rebuilt_dimension(spark, read_sources(spark, root), name, key)
+
+
+def _loaded_dimension(spark: SparkSession, root: str, name: str, batch: dt.date | None = None) -> DataFrame:
+    """One dimension after loading every batch, or as it stood after ``batch``, into a new mart."""
+    path = f"{work_dir(spark)}/mart-{uuid.uuid4().hex}"
+    batches = loader.load_dimension(spark, read_sources(spark, root), path, name)
+    if batch is not None and batch not in batches:
+        raise ValueError(f"{batch} is not a loaded batch")
+    return loader.state_as_of(spark, path, batch or max(batches, default=loader.FLOOR))[name]
+
+
 def _wide(spark: SparkSession, root: str) -> DataFrame:
     m = _mart(spark, root)
     return facts.fact_sales_wide(m.fact_sales, m.dim_customer, m.dim_employee, m.dim_product)
@@ -118,17 +134,17 @@ def product_category_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The whole type 2 customer history rebuilt in one job, written as a new snapshot."""
-    return _mart(spark, root).dim_customer
+    return _dimension(spark, root, "dim_customer")
 
 
 def employee_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The whole type 2 employee history rebuilt in one job, written as a new snapshot."""
-    return _mart(spark, root).dim_employee
+    return _dimension(spark, root, "dim_employee")
 
 
 def product_dimension_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The type 1 product dimension rebuilt in one job, written as a new snapshot."""
-    return _mart(spark, root).dim_product
+    return _dimension(spark, root, "dim_product")
 
 
 def fact_sales_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -138,26 +154,26 @@ def fact_sales_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def current_rows(spark: SparkSession, root: str) -> DataFrame:
     """The open version of each customer."""
-    return _mart(spark, root).dim_customer.where(F.col("is_current"))
+    return _dimension(spark, root, "dim_customer").where(F.col("is_current"))
 
 
 def customer_snapshot_as_of(spark: SparkSession, root: str, as_of: dt.date = EXAMPLE_AS_OF) -> DataFrame:
     """Customer versions in force on ``as_of`` (start_date <= as_of < end_date)."""
     d = F.lit(as_of)
-    dim = _mart(spark, root).dim_customer
+    dim = _dimension(spark, root, "dim_customer")
     return dim.where((F.col("start_date") <= d) & (d < F.col("end_date")))
 
 
 def employee_snapshot_as_of(spark: SparkSession, root: str, as_of: dt.date = EXAMPLE_AS_OF) -> DataFrame:
     """Employee versions in force on ``as_of`` (start_date <= as_of <= end_date)."""
     d = F.lit(as_of)
-    dim = _mart(spark, root).dim_employee
+    dim = _dimension(spark, root, "dim_employee")
     return dim.where((F.col("start_date") <= d) & (d <= F.col("end_date")))
 
 
 def customer_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: number of versions, first and latest start, whether one is open."""
-    dim = _mart(spark, root).dim_customer
+    dim = _dimension(spark, root, "dim_customer")
     return dim.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("start_date").alias("first_start"),
@@ -168,7 +184,7 @@ def customer_change_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def scd2_expire(spark: SparkSession, root: str) -> DataFrame:
     """Every customer version that a later batch closed."""
-    dim = _mart(spark, root).dim_customer
+    dim = _dimension(spark, root, "dim_customer")
     return dim.where(~F.col("is_current")).select("customer_id", "start_date", "end_date")
 
 
@@ -263,7 +279,8 @@ def star_report(spark: SparkSession, root: str, attributes=("customer_country_na
     """Fact measures summed by the named dimension attributes (by default customer
     country and product category)."""
     m = _mart(spark, root)
-    dims = {"sk_customer": m.dim_customer, "sk_employee": m.dim_employee, "sk_product": m.dim_product}
+    dims = {"sk_customer": m.dim_customer, "sk_employee": m.dim_employee, "sk_product": m.dim_product,
+            "sk_date": dim_time(spark)}
     return reports.star_report(m.fact_sales, dims, attributes)
 
 
@@ -304,17 +321,17 @@ def load_next_batch(spark: SparkSession, root: str, after: dt.date = EXAMPLE_WAT
 
 def load_dim_product(spark: SparkSession, root: str) -> DataFrame:
     """The type 1 product dimension after loading every batch in order."""
-    return loaded_mart(spark, root)["dim_product"]
+    return _loaded_dimension(spark, root, "dim_product")
 
 
 def load_dim_customer(spark: SparkSession, root: str) -> DataFrame:
     """The type 2 customer dimension after loading every batch in order."""
-    return loaded_mart(spark, root)["dim_customer"]
+    return _loaded_dimension(spark, root, "dim_customer")
 
 
 def load_dim_employee(spark: SparkSession, root: str) -> DataFrame:
     """The type 2 employee dimension after loading every batch in order."""
-    return loaded_mart(spark, root)["dim_employee"]
+    return _loaded_dimension(spark, root, "dim_employee")
 
 
 def load_fact_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -647,3 +664,55 @@ def domain_violations_by_batch(spark: SparkSession, root: str) -> DataFrame:
     return union_all([
         checks.rule_violations(src.table(t), rules, by=["batchid"]) for t, rules in DOMAIN_RULES.items()
     ])
+
+
+def domain_report_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch and domain rule, the counts that the loader wrote with the batch."""
+    loaded_mart(spark, root)
+    report = spark.read.parquet(f"{_loaded_mart_path(spark, root)}/domain_report")
+    return report.select(F.col("batch_date").alias("batchid"), "table_name", "column_name", "rule", "checked", "violations")
+
+
+def load_dim_snapshot_as_of_batch(spark: SparkSession, root: str, batch: dt.date = EXAMPLE_BATCH) -> DataFrame:
+    """The customer dimension as it stood right after ``batch`` was loaded."""
+    return _loaded_dimension(spark, root, "dim_customer", batch)
+
+
+# Feeds of the zip exports: those of the landing folder and the web shop's sales.
+EXPORT_FEEDS = FEEDS | {"websales": ("sales", ",")}
+
+
+def load_export_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Unpack zip exports of feed files and load every batch they hold into a new mart; return the facts.
+
+    A member belongs to the batch of its top folder when its file name starts with that date.
+    """
+    exports = spark.read.parquet(f"{root}/export_archives.parquet")
+    name, folder = F.substring_index("member_path", "/", -1), F.substring_index("member_path", "/", 1)
+    members = archives.archive_extract(exports, "export/").where(name.startswith(folder))
+    scanned = delimited.csv_scan(members, EXPORT_FEEDS).withColumn("batchid", F.try_to_date(folder, "yyyyMMdd"))
+    records = stored(scanned.where(folder.rlike("^[0-9]{8}$") & F.col("batchid").isNotNull()), "export-records")
+    path = f"{work_dir(spark)}/mart-{uuid.uuid4().hex}"
+    loader.load_pending_batches(spark, staging.sources_from_records(records, EXPORT_FEEDS), path)
+    return loader.read_loaded(spark, path)["fact_sales"]
+
+
+def check_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch folder and feed, whether the announced files arrived."""
+    return landing.check_delivery(batch_manifest(spark, root), spark.read.parquet(f"{root}/delivery_notes.parquet"))
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, the five products most often sold in the same transaction."""
+    m = _mart(spark, root)
+    return reports.bought_together(m.fact_sales, m.dim_product)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again in later months."""
+    return reports.customer_retention(_wide(spark, root))
+
+
+def sales_calendar_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales with running month and year totals, days without sales included."""
+    return reports.sales_calendar_report(_mart(spark, root).fact_sales, dim_time(spark))

@@ -47,21 +47,21 @@ def passes(rules: Sequence[Rule]) -> Column:
     return ~reduce(lambda a, b: a | b, [r.broken() for r in rules])
 
 
-def rule_violations(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+def rule_violations(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = (), checked: bool = False) -> DataFrame:
     """One row per rule (and per ``by`` group): table_name, column_name, rule,
-    violations (zero included).
+    violations (zero included), and with ``checked`` the number of rows looked at.
 
     All rules of a table are counted in one pass over it.
     """
     by = list(by)
     counts = (df.groupBy(*by) if by else df).agg(
-        *[F.count_if(r.broken()).alias(f"v{i}") for i, r in enumerate(rules)]
+        F.count(F.lit(1)).alias("checked"), *[F.count_if(r.broken()).alias(f"v{i}") for i, r in enumerate(rules)]
     )
     stack = ", ".join(
         f"'{r.table}', '{r.column}', '{r.kind}', v{i}" for i, r in enumerate(rules)
     )
     return counts.selectExpr(
-        *by, f"stack({len(rules)}, {stack}) as (table_name, column_name, rule, violations)"
+        *by, *["checked"] * checked, f"stack({len(rules)}, {stack}) as (table_name, column_name, rule, violations)"
     ).withColumn("violations", F.col("violations").cast("bigint"))
 
 

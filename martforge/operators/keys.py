@@ -1,74 +1,43 @@
 """Dense surrogate keys without a single-partition window.
 
 A global ``row_number()`` moves every row into one task, and
-``monotonically_increasing_id`` depends on partitioning.  Instead rows are
-cut into buckets by ranges of the last ordering column (boundaries from an
-approximate quantile sketch), each bucket is numbered on its own, and the
-bucket sizes are turned into running offsets.  The result equals a plain
-``row_number()`` over the same order while every window holds one bucket.
+``monotonically_increasing_id`` depends on partitioning.  Instead the rows
+are written once, sorted into ranges of the ordering columns; each range is
+numbered on its own and the ranges' sizes are turned into running offsets.
+The result equals a plain ``row_number()`` over the same order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket aimed for; a bucket is numbered inside one task.
-TARGET_BUCKET_ROWS = 1 << 20
-# Upper bound on buckets, which bounds the offsets table.
-MAX_BUCKETS = 4096
+from martforge.session import stored
 
 
 def assign_dense_keys(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    key_name: str,
-    offset: int | Column = 0,
-    target_bucket_rows: int = TARGET_BUCKET_ROWS,
+    df: DataFrame, order_cols: Sequence[str], key_name: str, offset: int = 0, ranges: int | None = None
 ) -> DataFrame:
     """Add ``key_name`` = offset + 1, 2, 3 ... following ``order_cols`` ascending.
 
     ``order_cols`` must identify rows uniquely and hold no NULLs, so the
-    numbering is deterministic.  The last ordering column is numeric.
-    ``offset`` may be an integer or a one-value scalar column (e.g. the largest
-    key already given).
+    numbering is deterministic.  ``ranges`` defaults to the session's number
+    of shuffle partitions.
     """
-    order_cols = list(order_cols)
-    lead, last = order_cols[:-1], order_cols[-1]
-    # One pass gives the row count and a quantile sketch of the last ordering
-    # column; nothing is cached, so the input is computed again for the numbering.
-    probes = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(last), probes, 4 * MAX_BUCKETS).alias("q"),
-    ).first()
-    n = stats["n"]
-    if n == 0:
-        return df.withColumn(key_name, F.lit(None).cast("bigint"))
-    n_buckets = min(MAX_BUCKETS, max(1, -(-n // target_bucket_rows)))
-    if n_buckets > 1:
-        step = MAX_BUCKETS / n_buckets
-        picks = [stats["q"][int(round(i * step)) - 1] for i in range(1, n_buckets)]
-        bounds = sorted(set(picks))
-        arr = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.size(F.filter(arr, lambda b: b <= F.col(last)))
-    else:
-        bucket = F.lit(0)
-    part_cols = lead + ["_bucket"]
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("_n"))
-    # The offsets table has at most (distinct leading values x buckets) rows.
-    running = Window.orderBy(*part_cols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *part_cols, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_before")
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = stored(
+        df.repartitionByRange(ranges, *order_cols).withColumn("_range", F.spark_partition_id()), "keys"
     )
-    within = Window.partitionBy(*part_cols).orderBy(*order_cols)
-    base = offset if isinstance(offset, Column) else F.lit(offset)
-    numbered = (
-        tagged.withColumn("_rn", F.row_number().over(within))
-        .join(offsets, part_cols, "inner")
-        .withColumn(key_name, (base + F.col("_before") + F.col("_rn")).cast("bigint"))
+    # One row per range.
+    running = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_before")
+    )
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
+    return (
+        rows.withColumn("_rn", within).join(F.broadcast(offsets), "_range")
+        .withColumn(key_name, (F.lit(offset) + F.col("_before") + F.col("_rn")).cast("bigint"))
+        .drop("_range", "_rn", "_before")
     )
-    return numbered.drop("_bucket", "_rn", "_before")

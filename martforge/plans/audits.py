@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import parsing as P
+from martforge.operators.checks import rule_violations, union_all
+from martforge.plans.retail import DOMAIN_RULES, Sources, batch_dates
 
 _PARSERS = {
     "parse_compact_date": P.parse_compact_date,
@@ -121,3 +123,21 @@ def product_price_history(latest: DataFrame) -> DataFrame:
         prev.alias("previous_price"),
         F.when(first, F.lit(False)).otherwise(~prev.eqNullSafe(F.col("price"))).alias("changed"),
     )
+
+
+def domain_report(src: Sources) -> DataFrame:
+    """Per batch and domain rule: rows checked and rows breaking it, zeros included.
+
+    Batches are all that any feed delivered, even where the rule's own feed
+    is missing.
+    """
+    counts = union_all([rule_violations(src.table(t), rules, by=["batchid"], checked=True) for t, rules in DOMAIN_RULES.items()])
+    rules = F.array(*[
+        F.struct(F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name"), F.lit(r.kind).alias("rule"))
+        for rules in DOMAIN_RULES.values() for r in rules
+    ])
+    every = batch_dates(src).select("batchid", F.explode(rules).alias("r")).select("batchid", "r.*")
+    zero = F.lit(0).cast("bigint")
+    return every.join(counts, ["batchid", "table_name", "column_name", "rule"], "left").select(
+        *every.columns, F.coalesce("checked", zero).alias("checked"), F.coalesce("violations", zero).alias("violations")
+    )

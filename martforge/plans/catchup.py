@@ -20,18 +20,20 @@ logged; the result equals loading the batches one after another.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.compare import differs
-from martforge.operators.checks import rule_violations, union_all
+from martforge.operators.checks import union_all
 from martforge.operators.keys import assign_dense_keys
 from martforge.operators.scd import CLOSE_DAY_BEFORE, CLOSE_ON_BATCH, OPEN_END, end_of
 from martforge.plans import facts, prepare
 from martforge.plans.history import DIM_CUSTOMER_COLUMNS, DIM_EMPLOYEE_COLUMNS, DIM_PRODUCT_COLUMNS
-from martforge.plans.retail import DOMAIN_RULES, Sources
+from martforge.plans.audits import domain_report
+from martforge.plans.retail import Sources
+from martforge.session import stored
 
 
 def scd2_continue_versions(
@@ -97,20 +99,6 @@ def scd2_continue_keys(
     return closed_before.select(*new_rows.columns).unionByName(new_rows)
 
 
-def scd2_continue(
-    state: DataFrame,
-    rows: DataFrame,
-    key: str,
-    sk: str,
-    tracked: list[str],
-    close: str,
-    top_key: int,
-) -> DataFrame:
-    """Versions after applying every batch of ``rows`` to ``state`` (both steps above)."""
-    versions = scd2_continue_versions(state, rows, key, sk, tracked)
-    return scd2_continue_keys(versions, state, key, sk, tracked, close, top_key)
-
-
 def scd2_snapshots(versions: DataFrame, batches: list[dt.date], close: str) -> DataFrame:
     """Each batch's snapshot of a type 2 dimension from :func:`scd2_continue` output.
 
@@ -171,6 +159,56 @@ def _restrict(sources: Sources, after: dt.date, upto: dt.date) -> Sources:
     return out
 
 
+# The staged tables that each dimension is made from.
+DIMENSION_TABLES = {
+    "dim_product": ("products", "categories"),
+    "dim_customer": ("customers", "cities", "countries"),
+    "dim_employee": ("employee", "cities", "countries"),
+}
+
+
+def continue_dimension(name: str, src: Sources, state: DataFrame, top_key: int) -> DataFrame:
+    """The rows of dimension ``name`` after applying every batch of ``src`` to ``state``,
+    with the columns that :func:`dimension_snapshots` needs."""
+    if name == "dim_product":
+        by_product = Window.partitionBy("product_id").orderBy("batchid")
+        deliveries = prepare.prepared_products(src).withColumn("valid_until", F.lead("batchid").over(by_product))
+        return product_validity_continue(state, deliveries, top_key)
+    if name == "dim_customer":
+        rows, tracked, close = prepare.prepared_customers(src), prepare.CUSTOMER_TRACKED, CLOSE_ON_BATCH
+    else:
+        rows, tracked, close = prepare.prepared_employees(src), prepare.EMPLOYEE_TRACKED, CLOSE_DAY_BEFORE
+    key, sk = name.replace("dim_", "") + "_id", name.replace("dim_", "sk_")
+    # Written once, so that numbering the new versions doesn't prepare the rows again.
+    versions = stored(scd2_continue_versions(state, rows, key, sk, tracked), name)
+    return scd2_continue_keys(versions, state, key, sk, tracked, close, top_key)
+
+
+def dimension_snapshots(name: str, rows: DataFrame, batches: list[dt.date]) -> DataFrame:
+    """Dimension ``name`` as of each of ``batches`` (``batch_date``)."""
+    if name == "dim_product":
+        return product_snapshots(rows, batches)
+    if name == "dim_customer":
+        return scd2_snapshots(rows, batches, CLOSE_ON_BATCH).select(*DIM_CUSTOMER_COLUMNS, "batch_date")
+    return scd2_snapshots(rows, batches, CLOSE_DAY_BEFORE).select(*DIM_EMPLOYEE_COLUMNS, "batch_date")
+
+
+def publish(df: DataFrame, path: str, part: str, after: dt.date) -> None:
+    """Write ``df`` as one partition per batch under ``path``.
+
+    Partitions later than ``after`` are leftovers of a load that stopped
+    before logging its batches; those that ``df`` has no rows for are emptied.
+    """
+    try:
+        before = df.sparkSession.read.parquet(path)
+        left = before.where(F.col(part) > F.lit(after)).select(part).distinct().collect()
+    except AnalysisException:
+        left = []
+    for row in left:
+        before.drop(part).limit(0).write.mode("overwrite").parquet(f"{path}/{part}={row[0]}")
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+
+
 def load_range(
     spark: SparkSession,
     sources: Sources,
@@ -188,60 +226,20 @@ def load_range(
     """
     upto = batches[-1]
     src = _restrict(sources, after, upto)
-    scratch = f"{mart}/_work/{uuid.uuid4().hex}"
-
-    def stage(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{scratch}/{name}")
-        return spark.read.parquet(f"{scratch}/{name}")
-
-    def publish(df: DataFrame, name: str, part: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(f"{mart}/{name}"))
-
-    # Versions are written once and numbered from the stored table, so the
-    # preparation is not recomputed for the key assignment.
-    c_versions = stage(
-        scd2_continue_versions(state["dim_customer"], prepare.prepared_customers(src), "customer_id",
-                               "sk_customer", prepare.CUSTOMER_TRACKED),
-        "customer_versions",
-    )
-    customers = stage(
-        scd2_continue_keys(c_versions, state["dim_customer"], "customer_id", "sk_customer",
-                           prepare.CUSTOMER_TRACKED, CLOSE_ON_BATCH, keys["sk_customer"]),
-        "customers",
-    )
-    e_versions = stage(
-        scd2_continue_versions(state["dim_employee"], prepare.prepared_employees(src), "employee_id",
-                               "sk_employee", prepare.EMPLOYEE_TRACKED),
-        "employee_versions",
-    )
-    employees = stage(
-        scd2_continue_keys(e_versions, state["dim_employee"], "employee_id", "sk_employee",
-                           prepare.EMPLOYEE_TRACKED, CLOSE_DAY_BEFORE, keys["sk_employee"]),
-        "employees",
-    )
-    deliveries = prepare.prepared_products(src).withColumn(
-        "valid_until", F.lead("batchid").over(Window.partitionBy("product_id").orderBy("batchid"))
-    )
-    validity = stage(product_validity_continue(state["dim_product"], deliveries, keys["sk_product"]), "products")
-
-    publish(scd2_snapshots(customers, batches, CLOSE_ON_BATCH).select(*DIM_CUSTOMER_COLUMNS, "batch_date"),
-            "dim_customer", "batch_date")
-    publish(scd2_snapshots(employees, batches, CLOSE_DAY_BEFORE).select(*DIM_EMPLOYEE_COLUMNS, "batch_date"),
-            "dim_employee", "batch_date")
-    publish(product_snapshots(validity, batches), "dim_product", "batch_date")
+    rows = {}
+    for name in DIMENSION_TABLES:
+        rows[name] = stored(continue_dimension(name, src, state[name], keys[name.replace("dim_", "sk_")]), name)
+        publish(dimension_snapshots(name, rows[name], batches), f"{mart}/{name}", "batch_date", after)
+    customers, employees, validity = rows["dim_customer"], rows["dim_employee"], rows["dim_product"]
 
     first = facts.first_deliveries(src).join(
         loaded_ids.select(F.col("sales_id").alias("salesid")), "salesid", "left_anti"
     )
     bound = facts.bind_sales(first, customers, employees, validity)
-    publish(bound.select(*facts.FACT_COLUMNS), "fact_sales", "insert_date")
+    publish(bound.select(*facts.FACT_COLUMNS), f"{mart}/fact_sales", "insert_date", after)
 
-    in_range = (F.col("batchid") > F.lit(after)) & (F.col("batchid") <= F.lit(upto))
-    reports = [
-        rule_violations(sources.table(t).where(in_range), r, by=["batchid"]) for t, r in DOMAIN_RULES.items()
-    ]
-    publish(union_all(reports).withColumnRenamed("batchid", "batch_date"), "domain_report", "batch_date")
+    report = domain_report(sources.where_batch((F.col("batchid") > F.lit(after)) & (F.col("batchid") <= F.lit(upto))))
+    publish(report.withColumnRenamed("batchid", "batch_date"), f"{mart}/domain_report", "batch_date", after)
 
     # Largest key opened in each batch (at most one row per batch), then a running maximum.
     per_batch = union_all([
@@ -259,12 +257,4 @@ def load_range(
         for name in running:
             running[name] = max(running[name], opened.get((name, b), 0))
         out[b] = dict(running)
-    _remove_own(spark, scratch)
     return out
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this module created in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

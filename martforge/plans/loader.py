@@ -23,12 +23,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.operators.checks import check_references, check_unique, rule_violations, union_all
+from martforge.operators.checks import check_references, check_unique, union_all
 from martforge.operators.dedup import one_per_key
 from martforge.operators.scd import CLOSE_DAY_BEFORE, CLOSE_ON_BATCH, scd1_upsert, scd2_apply
 from martforge.plans import facts, prepare
 from martforge.plans.history import DIM_CUSTOMER_COLUMNS, DIM_EMPLOYEE_COLUMNS, DIM_PRODUCT_COLUMNS
-from martforge.plans.retail import DOMAIN_RULES, Sources, batch_dates
+from martforge.plans.audits import domain_report
+from martforge.plans.retail import Sources, batch_dates
+from martforge.session import stored
 
 log = logging.getLogger(__name__)
 
@@ -83,11 +85,6 @@ def watermark(spark: SparkSession, mart: str, override: dt.date | None = None) -
     return top or FLOOR
 
 
-def watermark_frame(spark: SparkSession, mart: str, override: dt.date | None = None) -> DataFrame:
-    """:func:`watermark` as a one-row DataFrame."""
-    return spark.createDataFrame([(watermark(spark, mart, override),)], "watermark date")
-
-
 def pending_batches(sources: Sources, after: dt.date) -> list[dt.date]:
     """Staged batch dates strictly after ``after``, ascending (one date per batch)."""
     dates = batch_dates(sources).where(F.col("batchid") > F.lit(after)).orderBy("batchid")
@@ -205,10 +202,7 @@ def load_batch(
     added.write.mode("overwrite").parquet(f"{mart}/fact_sales/insert_date={batch}")
     added = spark.read.parquet(f"{mart}/fact_sales/insert_date={batch}").withColumn("insert_date", b)
 
-    report = union_all(
-        [rule_violations(src.table(t), rules) for t, rules in DOMAIN_RULES.items() if t != "categories"]
-        + [rule_violations(src.categories.where(F.col("batchid") == b), DOMAIN_RULES["categories"])]
-    )
+    report = domain_report(sources.where_batch(F.col("batchid") == b)).drop("batchid")
     report.write.mode("overwrite").parquet(f"{mart}/domain_report/batch_date={batch}")
 
     dims = {"sk_product": dim_product, "sk_customer": dim_customer, "sk_employee": dim_employee}
@@ -219,12 +213,17 @@ def load_batch(
 
     _raise_on_problems(dim_product, dim_customer, dim_employee, added, batch)
 
+    _log_batch(spark, mart, batch, keys)
+    log.info("loaded batch %s", batch)
+    return added.select(*facts.FACT_COLUMNS), keys
+
+
+def _log_batch(spark: SparkSession, mart: str, batch: dt.date, keys: dict[str, int]) -> None:
+    """Record that ``batch`` is loaded, with the largest surrogate keys after it."""
     spark.createDataFrame(
         [(keys["sk_product"], keys["sk_customer"], keys["sk_employee"])],
         "sk_product bigint, sk_customer bigint, sk_employee bigint",
-    ).write.mode("overwrite").parquet(f"{mart}/batch_log/batch_date={batch}")
-    log.info("loaded batch %s", batch)
-    return added.select(*facts.FACT_COLUMNS), keys
+    ).coalesce(1).write.mode("overwrite").parquet(f"{mart}/batch_log/batch_date={batch}")
 
 
 def _raise_on_problems(dim_product, dim_customer, dim_employee, added, batch) -> None:
@@ -275,8 +274,8 @@ def load_pending_batches(
     All pending batches are applied in one set-based pass (see
     :mod:`martforge.plans.catchup`), which writes each batch's dimension
     snapshots and fact partition exactly as loading them one by one would.
-    The integrity checks run next, and only then are the batches logged,
-    oldest first, so a stopped run resumes at the first unlogged batch.
+    The integrity checks run next, and only then are the batches logged one
+    by one, oldest first, so a stopped run resumes at the first unlogged batch.
     Stops quietly when nothing is pending.  With ``upto``, batches after it
     stay pending.
     """
@@ -292,14 +291,26 @@ def load_pending_batches(
     tops = catchup.load_range(spark, sources, mart, state, loaded, keys, after, batches)
     last = batches[-1]
     dims = state_as_of(spark, mart, last)
-    added = spark.read.parquet(f"{mart}/fact_sales").where(
-        (F.col("insert_date") > F.lit(after)) & (F.col("insert_date") <= F.lit(last))
-    )
+    added = facts_as_of(spark, mart, last).where(F.col("insert_date") > F.lit(after))
     _raise_on_problems(dims["dim_product"], dims["dim_customer"], dims["dim_employee"], added, last)
-    rows = [(b, t["sk_product"], t["sk_customer"], t["sk_employee"]) for b, t in tops.items()]
-    (spark.createDataFrame(rows, "batch_date date, sk_product bigint, sk_customer bigint, sk_employee bigint")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_date").parquet(f"{mart}/batch_log"))
+    for batch in batches:
+        _log_batch(spark, mart, batch, tops[batch])
+    return batches
+
+
+def load_dimension(spark: SparkSession, sources: Sources, mart: str, name: str) -> list[dt.date]:
+    """Load every batch into dimension ``name`` of an empty mart, reading only the feeds it needs.
+
+    Writes the dimension's snapshot per batch and returns the batches.
+    """
+    from martforge.plans import catchup
+
+    dates = batch_dates(sources, catchup.DIMENSION_TABLES[name]).orderBy("batchid").collect()
+    batches = [r[0] for r in dates]
+    if batches:
+        empty = spark.createDataFrame([], DIM_SCHEMAS[name])
+        rows = stored(catchup.continue_dimension(name, sources, empty, 0), name)
+        catchup.publish(catchup.dimension_snapshots(name, rows, batches), f"{mart}/{name}", "batch_date", FLOOR)
     return batches
 
 

@@ -44,6 +44,22 @@ def read_mart(spark: SparkSession, path: str) -> Mart:
     return Mart(**tables)
 
 
+def rebuild_dimension(src: Sources, path: str, name: str) -> DataFrame:
+    """Dimension ``name`` after loading all staged batches in order, computed from
+    the whole history at once and written under ``path``."""
+
+    def written(df: DataFrame, table: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{path}/{table}")
+        return df.sparkSession.read.parquet(f"{path}/{table}")
+
+    if name == "dim_customer":
+        return written(history.customer_history(src), name)
+    if name == "dim_employee":
+        return written(history.employee_history(src), name)
+    deliveries = written(history.product_deliveries(src), "product_deliveries")
+    return written(history.product_dimension_from(deliveries, history.product_keys(deliveries)), name)
+
+
 def rebuild_mart(src: Sources, path: str) -> Mart:
     """Every dimension and the fact table as loading all staged batches in order
     gives them, computed from the whole history at once (not batch by batch)
@@ -52,45 +68,43 @@ def rebuild_mart(src: Sources, path: str) -> Mart:
     Each dimension is written and read back before the facts bind to it, so
     the fact job starts from stored dimensions instead of recomputing them.
     """
-    spark = src.sales.sparkSession
-
-    def stored(df: DataFrame, name: str, partition: str | None = None) -> DataFrame:
-        writer = df.write.mode("overwrite")
-        if partition:
-            writer = writer.partitionBy(partition)
-        writer.parquet(f"{path}/{name}")
-        return spark.read.parquet(f"{path}/{name}")
-
-    # Versions are written once and numbered from the stored table, so the
-    # preparation is not recomputed for the key assignment.
-    c_versions = stored(history.customer_versions(src), "_customer_versions")
-    customers = stored(history.keyed_customers(c_versions), "dim_customer")
-    e_versions = stored(history.employee_versions(src), "_employee_versions")
-    employees = stored(history.keyed_employees(e_versions), "dim_employee")
-    deliveries = stored(history.product_deliveries(src), "product_deliveries")
-    keys = history.product_keys(deliveries)
-    dim_product = stored(history.product_dimension_from(deliveries, keys), "dim_product")
-    validity = facts.product_validity(deliveries, dim_product)
+    customers, employees, products = (
+        rebuild_dimension(src, path, name) for name in ("dim_customer", "dim_employee", "dim_product")
+    )
+    spark = customers.sparkSession
+    validity = facts.product_validity(spark.read.parquet(f"{path}/product_deliveries"), products)
     fact = facts.fact_sales(src, customers, employees, validity)
-    stored(fact, "fact_sales", "insert_date")
-    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/_complete")
+    fact.write.mode("overwrite").partitionBy("insert_date").parquet(f"{path}/fact_sales")
+    _complete(spark, path)
     return read_mart(spark, path)
 
 
+def _complete(spark: SparkSession, path: str) -> None:
+    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/_complete")
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    try:
+        return spark.read.parquet(f"{path}/_complete").count() > 0
+    except AnalysisException:
+        return False
+
+
 def rebuilt_mart(spark: SparkSession, src: Sources, reuse_key: str | None = None) -> Mart:
     """:func:`rebuild_mart` into a folder under the work directory.
 
     With ``reuse_key`` (a fingerprint of the inputs), a complete rebuild made
     earlier from the same inputs is reused instead of recomputed.
     """
-    base = work_dir(spark)
-    if reuse_key is not None:
-        path = f"{base}/mart-rebuild-{reuse_key}"
-        try:
-            spark.read.parquet(f"{path}/_complete").count()
-            return read_mart(spark, path)
-        except AnalysisException:
-            pass
-    else:
-        path = f"{base}/mart-rebuild-{uuid.uuid4().hex}"
-    return rebuild_mart(src, path)
+    path = f"{work_dir(spark)}/mart-rebuild-{reuse_key or uuid.uuid4().hex}"
+    return read_mart(spark, path) if reuse_key and _is_complete(spark, path) else rebuild_mart(src, path)
+
+
+def rebuilt_dimension(spark: SparkSession, src: Sources, name: str, reuse_key: str) -> DataFrame:
+    """:func:`rebuild_dimension` into a folder under the work directory, or an earlier
+    rebuild from the same inputs (``reuse_key`` is their fingerprint)."""
+    path = f"{work_dir(spark)}/{name}-rebuild-{reuse_key}"
+    if not _is_complete(spark, path):
+        rebuild_dimension(src, path, name)
+        _complete(spark, path)
+    return spark.read.parquet(f"{path}/{name}")

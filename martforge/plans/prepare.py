@@ -104,7 +104,7 @@ def product_category_lookup(products: DataFrame, categories: DataFrame) -> DataF
     typed = conform(categories, "categories").where(F.col("categoryid").isNotNull())
     names = typed.groupBy("batchid", "categoryid").agg(F.min("categoryname").alias("categoryname"))
     names = names.withColumnRenamed("batchid", "category_batch")
-    mapping = category_batch_map(products.select("batchid").distinct(), typed)
+    mapping = category_batch_map(products.select("batchid").distinct(), categories)
     return products.join(mapping, "batchid", "left").join(
         names, ["category_batch", "categoryid"], "left"
     ).drop("category_batch")
@@ -197,8 +197,3 @@ SALE_ORDER = [
     "salespersonid", "customerid", "productid", "quantity", "discount", "totalprice", "salesdate",
     "transactionnumber",
 ]
-
-
-def one_sale_per_batch(src: Sources) -> DataFrame:
-    """One typed sale row per (batch, sale id) by the fixed total order."""
-    return one_per_key(typed_sales(src), ["batchid", "salesid"], SALE_ORDER)

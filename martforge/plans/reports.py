@@ -33,21 +33,25 @@ def star_report(
     """Sum fact measures by any dimension attributes the caller names.
 
     ``dims`` maps a surrogate key column of the fact (e.g. 'sk_customer') to
-    its dimension.  Only dimensions that supply a requested attribute are
-    joined, each on its surrogate key, and only the needed columns are read.
-    'date' attributes ('date', 'year', 'month_id', ...) come from a calendar
-    passed under 'sk_date'.
+    its dimension; the calendar belongs under 'sk_date'.  An attribute that
+    several dimensions have is named with its dimension, as in
+    'customer.is_current', and comes out as 'customer_is_current'.  Only
+    dimensions that supply a requested attribute are joined, each on its
+    surrogate key, and only the needed columns are read.
     """
-    attributes = list(attributes)
-    out = fact
-    for sk, dim in dims.items():
-        wanted = [a for a in attributes if a in dim.columns and a != sk]
-        if wanted:
-            out = out.join(dim.select(sk, *wanted), sk, "left")
-    missing = [a for a in attributes if a not in out.columns]
-    if missing:
-        raise ValueError(f"no dimension supplies {missing}")
-    return out.groupBy(*attributes).agg(*_measures())
+    wanted: dict[str, list] = {}
+    names = []
+    for attribute in attributes:
+        table, _, column = attribute.rpartition(".")
+        holders = [sk for sk, d in dims.items() if column in d.columns and table in ("", sk.removeprefix("sk_"))]
+        if len(holders) != 1:
+            raise ValueError(f"{attribute!r} is in {len(holders)} dimensions: {holders}")
+        names.append(attribute.replace(".", "_"))
+        wanted.setdefault(holders[0], []).append(F.col(column).alias(names[-1]))
+    out = fact.select(*wanted, "quantity", "total_price")
+    for sk, columns in wanted.items():
+        out = out.join(dims[sk].select(F.col(sk).alias("_sk"), *columns), F.col(sk) == F.col("_sk"), "left").drop("_sk")
+    return out.groupBy(*names).agg(*_measures())
 
 
 def revenue_by_category(wide: DataFrame) -> DataFrame:
@@ -149,18 +153,70 @@ def approx_top_products(fact: DataFrame, dim_product: DataFrame, share: float =
 
     Counts per product are aggregated in one pass with map-side partial
     counts, so a product that owns a large share of the facts costs no more
-    than any other.  The products kept are those reaching three quarters of
-    ``share``, which keeps every product at ``share`` and none below half of
-    it.  The total joins as a one-row table, which is broadcast.
+    than any other.  The total joins as a one-row table, which is broadcast.
     """
     facts = fact.where(F.col("sk_product").isNotNull())
     per = facts.groupBy("sk_product").agg(F.count(F.lit(1)).alias("count_est"))
     total = facts.agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
-    cut = share * 0.75
     kept = (
         per.withColumn("_one", F.lit(1))
         .join(F.broadcast(total), "_one")
-        .where(F.col("count_est") >= F.col("n") * F.lit(cut))
+        .where(F.col("count_est") >= F.col("n") * F.lit(share))
     )
     keys = dim_product.select("sk_product", "product_id")
     return kept.join(keys, "sk_product").select("product_id", F.col("count_est").cast("bigint").alias("count_est"))
+
+
+def bought_together(fact: DataFrame, dim_product: DataFrame, k: int = 5) -> DataFrame:
+    """For each product, the ``k`` others most often sold in the same transaction.
+
+    A basket is the set of distinct products of a transaction; pairs are
+    counted with partial sums before they are shuffled.
+    """
+    sold = fact.where(F.col("transaction_no").isNotNull()).select("transaction_no", "sk_product")
+    baskets = sold.join(dim_product.select("sk_product", "product_id"), "sk_product").select(
+        "transaction_no", "product_id"
+    ).distinct()
+    others = baskets.withColumnRenamed("product_id", "other_product_id")
+    together = (
+        baskets.join(others, "transaction_no").where("product_id <> other_product_id")
+        .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("together"))
+    )
+    holding = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    best = Window.partitionBy("product_id").orderBy(F.desc("together"), "other_product_id")
+    ranked = together.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.join(holding, "product_id").select(
+        "product_id", "rank", "other_product_id", "together", (F.col("together") / F.col("baskets")).alias("share")
+    )
+
+
+def customer_retention(wide: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months."""
+    month = F.trunc("sale_date", "month").alias("month")
+    active = wide.where("customer_id is not null and sale_date is not null").select("customer_id", month).distinct()
+    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    buying = active.join(cohorts, "customer_id").groupBy("cohort_month", "month").agg(F.count("*").alias("customers"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    return buying.join(sizes, "cohort_month").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later"), "customers",
+        "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def sales_calendar_report(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Sales per calendar day from the first to the last dated sale, with running month and year totals."""
+    daily = fact.where(F.col("sk_date").isNotNull()).groupBy("sk_date").agg(
+        F.count("*").alias("n_sales"), F.sum("total_price").cast(SUM_TYPE).alias("revenue")
+    )
+    span = daily.agg(F.min("sk_date").alias("first"), F.max("sk_date").alias("last"))
+    # One row gives the span; the calendar has one row per day.
+    days = calendar.join(F.broadcast(span), F.col("sk_date").between(F.col("first"), F.col("last")))
+    filled = days.join(daily, "sk_date", "left").select(
+        "date", "days", "year", "month_id", "month_name", F.coalesce("n_sales", F.lit(0)).alias("n_sales"),
+        F.coalesce("revenue", F.lit(0)).cast(SUM_TYPE).alias("revenue"),
+    )
+
+    def running(*period: str):
+        return F.sum("revenue").over(Window.partitionBy(*period).orderBy("date")).cast(SUM_TYPE)
+
+    return filled.withColumn("month_to_date", running("year", "month_id")).withColumn("year_to_date", running("year"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,44 +159,50 @@ def conform(df: DataFrame, table: str, keep_batch: bool = True) -> DataFrame:
     return df.select(*cols)
 
 
-@dataclass
+def as_staged(df: DataFrame, table: str) -> DataFrame:
+    """Text columns of a parsed feed as its stored rows hold them: ids and
+    quantities as integers (NULL if not one), everything else as the raw text."""
+    whole = {_as_id, _as_int}
+    return df.select(*[(fn(c) if fn in whole else _as_text(c)).alias(c) for c, fn in TYPING[table].items()], "batchid")
+
+
 class Sources:
-    """The raw staged feed tables, one DataFrame per staging table."""
+    """The raw staged feed tables, one DataFrame per staging table.
+
+    Tables may be given as functions, which are called when a table is first
+    used, so a job only opens the tables it reads.
+    """
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        self._tables = tables
 
-    sales: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    employee: DataFrame
-    cities: DataFrame
-    countries: DataFrame
-    categories: DataFrame
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._tables:
+            raise AttributeError(name)
+        found = self._tables[name]
+        setattr(self, name, found if isinstance(found, DataFrame) else found())
+        return self.__dict__[name]
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def where_batch(self, cond) -> "Sources":
+    def where_batch(self, cond) -> Sources:
         """The same feeds restricted by a condition on ``batchid`` (pushed to the scan)."""
-        return Sources(**{t: getattr(self, t).where(cond) for t in STAGED_TABLES})
+        return Sources(**{t: lambda t=t: self.table(t).where(cond) for t in STAGED_TABLES})
 
 
 def read_sources(spark: SparkSession, root: str) -> Sources:
-    """Read the seven staged feed tables stored as ``<root>/<stg_name>.parquet``."""
-    return Sources(
-        **{t: spark.read.parquet(f"{root}/{name}.parquet") for t, name in STAGED_TABLES.items()}
-    )
+    """The seven staged feed tables stored as ``<root>/<stg_name>.parquet``."""
+    return Sources(**{t: lambda n=n: spark.read.parquet(f"{root}/{n}.parquet") for t, n in STAGED_TABLES.items()})
 
 
-def batch_dates(sources: Sources) -> DataFrame:
-    """Distinct batch dates present in any staged feed."""
-    frames = [sources.table(t).select("batchid") for t in STAGED_TABLES]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
+def batch_dates(sources: Sources, tables: Iterable[str] = STAGED_TABLES) -> DataFrame:
+    """Distinct batch dates present in any of the staged ``tables``."""
+    return reduce(DataFrame.unionByName, [sources.table(t).select("batchid") for t in tables]).distinct()
 
 
-def fingerprint(spark: SparkSession, root: str) -> str:
-    """A short digest of the staged tables' files (paths, sizes, modification times)
+def fingerprint(spark: SparkSession, root: str, tables: Iterable[str] = STAGED_TABLES) -> str:
+    """A short digest of the files of the staged ``tables`` (paths, sizes, modification times)
     and of this library's code.
 
     Used to recognise that a stored result was made from the same inputs by the same code.
@@ -211,7 +218,7 @@ def fingerprint(spark: SparkSession, root: str) -> str:
     package = pathlib.Path(__file__).resolve().parents[1]
     for src_file in sorted(package.rglob("*.py")):
         digest.update(src_file.read_bytes())
-    for name in sorted(STAGED_TABLES.values()):
+    for name in sorted(STAGED_TABLES[t] for t in tables):
         path = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
         fs = path.getFileSystem(conf)
         files = fs.listFiles(path, True)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the mart's jobs: adaptive execution coalesces small
 # shuffles, splits skewed join partitions (one customer account may own a
@@ -27,3 +29,14 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
     return path.rstrip("/")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the work folder and read back.
+
+    Later steps then neither compute it again nor depend on the executors
+    that made it.
+    """
+    path = f"{work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,43 +1,45 @@
 """Parsing delimited members (CSV text held in a binary column) into records.
 
-The text is decoded, split into lines and exploded in the JVM; each line is
-parsed by ``from_csv`` with the feed's delimiter, double quotes and '""' as
-an escaped quote, so no Python runs per row.
+The text is decoded, split into lines and exploded in the JVM; one regular
+expression takes each line apart, so no Python runs per row and lines may
+have any number of fields.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.plans.retail import FEEDS, LAYOUTS
 
-# Fields parsed per line; wider lines are an error of the feed, not of parsing.
-MAX_FIELDS = 64
-_LINE_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
+Feeds = dict[str, tuple[str, str]]
 
 
-def _parse_line(line: Column, delimiter: Column) -> Column:
-    """The fields of one line as an array (NULL for missing or empty unquoted fields)."""
-    branches = None
-    for sep in sorted({s for _, s in FEEDS.values()}):
-        opts = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-        parsed = F.from_csv(line, F.lit(_LINE_SCHEMA), opts)
-        arr = F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
-        branches = F.when(delimiter == sep, arr) if branches is None else branches.when(delimiter == sep, arr)
-    return branches
+def _parse_line(line: Column, delimiter: Column, feeds: Feeds) -> Column:
+    """The fields of one line: quotes removed, '""' inside them one quote, an empty unquoted field NULL."""
+    fields = F.lit(None).cast("array<string>")
+    for sep in sorted({s for _, s in feeds.values()}):
+        # Every field follows a delimiter once one is put in front of the line.
+        one = re.escape(sep) + r'("(?:[^"]++|"")*+"|[^' + re.escape(sep) + r"]*+)"
+        found = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(one), F.lit(1))
+        fields = F.when(delimiter == sep, found).otherwise(fields)
+    quoted = lambda x: (F.length(x) > 1) & x.startswith('"') & x.endswith('"')
+    inner = lambda x: F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(fields, lambda x: F.when(quoted(x), inner(x)).when(x != "", x))
 
 
-def csv_members(members: DataFrame) -> DataFrame:
-    """Members that are feed CSV files: adds feed (second '.'-token of the file name) and delimiter."""
+def csv_members(members: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
+    """Members that are CSV files of known feeds: adds feed (second '.'-token of the file name) and delimiter."""
     name = F.substring_index(F.col("member_path"), "/", -1)
-    feeds = members.sparkSession.createDataFrame(
-        [(f, sep) for f, (_, sep) in FEEDS.items()], "feed string, delimiter string"
+    known = members.sparkSession.createDataFrame(
+        [(f, sep) for f, (_, sep) in feeds.items()], "feed string, delimiter string"
     )
     return (
         members.where(F.col("member_path").endswith(".csv"))
         .withColumn("feed", F.split_part(name, F.lit("."), F.lit(2)))
-        .join(F.broadcast(feeds), "feed", "inner")
+        .join(F.broadcast(known), "feed", "inner")
     )
 
 
@@ -47,47 +49,44 @@ def _split_lines(content: Column) -> Column:
     return F.filter(F.split(text, "\r?\n"), lambda x: x != "")
 
 
-def _header_names(line: Column, delimiter: Column) -> Column:
-    fields = F.filter(_parse_line(line, delimiter), lambda x: x.isNotNull())
-    return F.transform(fields, lambda x: F.lower(x))
-
-
-def member_lines(members: DataFrame) -> DataFrame:
-    """Non-empty lines of each CSV member with their position (0 = header)."""
-    return csv_members(members).select(
-        "archive_path", "member_path", "feed", "delimiter",
-        F.posexplode(_split_lines(F.col("content"))).alias("line_no", "line"),
-    )
+def _header_names(line: Column, delimiter: Column, feeds: Feeds) -> Column:
+    return F.transform(_parse_line(line, delimiter, feeds), lambda x: F.lower(F.coalesce(x, F.lit(""))))
 
 
-def normalize_headers(members: DataFrame) -> DataFrame:
-    """Each CSV member's header names, lower-cased, in file order."""
-    lines = csv_members(members).withColumn("_lines", _split_lines(F.col("content")))
+def normalize_headers(members: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
+    """Each CSV member's header names, lower-cased, in file order; a missing name is an empty text."""
+    lines = csv_members(members, feeds).withColumn("_lines", _split_lines(F.col("content")))
     return lines.where(F.size("_lines") > 0).select(
         "archive_path", "member_path", "feed", "delimiter",
-        _header_names(F.element_at("_lines", 1), F.col("delimiter")).alias("columns"),
+        _header_names(F.element_at("_lines", 1), F.col("delimiter"), feeds).alias("columns"),
     )
 
 
-def csv_scan(members: DataFrame) -> DataFrame:
+def csv_scan(members: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
     """One row per data line: archive_path, member_path, record_no (from 1) and
     fields, a map from lower-cased header name to the field text.
 
     The header is parsed once per member and carried onto its lines by the
-    explode itself, so lines are never joined back to their header.
+    explode itself, so lines are never joined back to their header.  Fields
+    under an empty header name are left out, and of a repeated name the first
+    counts.
     """
-    lines = csv_members(members).withColumn("_lines", _split_lines(F.col("content"))).where(F.size("_lines") > 0)
+    lines = csv_members(members, feeds).withColumn("_lines", _split_lines(F.col("content"))).where(F.size("_lines") > 0)
     exploded = lines.select(
         "archive_path", "member_path", "delimiter",
-        _header_names(F.element_at("_lines", 1), F.col("delimiter")).alias("columns"),
+        _header_names(F.element_at("_lines", 1), F.col("delimiter"), feeds).alias("columns"),
         F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("pos", "line"),
     )
-    values = _parse_line(F.col("line"), F.col("delimiter"))
-    return exploded.select(
+    values = exploded.withColumn("values", _parse_line(F.col("line"), F.col("delimiter"), feeds))
+    bound = F.filter(
+        F.transform("columns", lambda name, i: F.struct(name.alias("name"), F.get(F.col("values"), i).alias("value"), i.alias("i"))),
+        lambda x: (x["name"] != "") & (F.array_position("columns", x["name"]) == x["i"] + 1),
+    )
+    return values.select(
         "archive_path",
         "member_path",
         (F.col("pos") + 1).cast("int").alias("record_no"),
-        F.map_from_arrays(F.col("columns"), F.slice(values, 1, F.size("columns"))).alias("fields"),
+        F.map_from_entries(F.transform(bound, lambda x: F.struct(x["name"], x["value"]))).alias("fields"),
     )
 
 

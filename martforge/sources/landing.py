@@ -107,3 +107,20 @@ def landing_listing(spark: SparkSession, root: str) -> DataFrame:
     return files.select(
         "path", F.col("length").alias("size"), F.col("modificationTime").cast("timestamp_ntz").alias("modified")
     )
+
+
+def check_delivery(manifest: DataFrame, notes: DataFrame) -> DataFrame:
+    """Files that arrived per batch folder and feed, beside the number the sender announced.
+
+    Of several notes for one batch and feed the largest number counts.
+    """
+    arrived = manifest.groupBy("batch_date", "feed").agg(F.count("*").alias("arrived"))
+    announced = notes.groupBy("batch_date", "feed").agg(F.max("files").alias("announced"))
+    both = announced.join(arrived, ["batch_date", "feed"], "full_outer").withColumn(
+        "arrived", F.coalesce("arrived", F.lit(0).cast("bigint"))
+    )
+    status = (
+        F.when(F.col("announced").isNull(), "unannounced").when(F.col("arrived") == F.col("announced"), "complete")
+        .when(F.col("arrived") == 0, "missing").when(F.col("arrived") < F.col("announced"), "partial").otherwise("extra")
+    )
+    return both.select("batch_date", "feed", "announced", "arrived", status.alias("status"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import parsing as P
-from martforge.plans.retail import TYPING, conform
+from martforge.plans.retail import TYPING, Sources, as_staged, conform
 
 # Staging types of the sales table as appended from parsed records; the
 # discount keeps NULL (the zero default is applied when facts are loaded).
@@ -25,6 +25,10 @@ SALES_STAGING_TYPES = {
 }
 
 
+# Sub-folder for the rows as the files hold them, from which the mart is loaded.
+RAW = "raw"
+
+
 class UnknownColumn(ValueError):
     """A parsed file has a column that its staging table lacks."""
 
@@ -112,25 +116,40 @@ def stage_files(spark: SparkSession, routed: DataFrame, batch: dt.date, staging_
     for feed, paths in sorted(by_feed.items()):
         table, sep = FEEDS[feed]
         rows = read_feed_files(spark, sorted(paths), sep, LAYOUTS[feed]).withColumn("batchid", F.lit(batch))
+        as_staged(rows, table).write.mode("overwrite").parquet(f"{staging_root}/{RAW}/{table}")
         conform(rows, table).write.mode("overwrite").parquet(f"{staging_root}/{table}")
         staged.append(table)
     return staged
 
 
-def read_staging(spark: SparkSession, staging_root: str):
-    """The staging area as loader input: one DataFrame per staging table.
+def read_staging(spark: SparkSession, staging_root: str) -> Sources:
+    """The staging area as loader input: the staged files' rows as raw text.
 
-    A table never staged reads as an empty typed table.  Tables keep the rows
-    of the last batch that touched them, so a batch without a cities file
-    finds no cities of its own date and its customers get no geography.
+    The loader applies the domain rules to raw text and types the rows that
+    pass, so it must not see rows typed before.  A table never staged reads as
+    an empty one.  Tables keep the rows of the last batch that touched them,
+    so a batch without a cities file finds no cities of its own date and its
+    customers get no geography.
     """
-    from martforge.plans.bootstrap import STAGING_SCHEMAS
-    from martforge.plans.retail import Sources
-
     frames = {}
-    for table, schema in STAGING_SCHEMAS.items():
+    for table, columns in TYPING.items():
         try:
-            frames[table] = spark.read.parquet(f"{staging_root}/{table}")
+            frames[table] = spark.read.parquet(f"{staging_root}/{RAW}/{table}")
         except AnalysisException:
-            frames[table] = spark.createDataFrame([], schema)
+            text = ", ".join(f"{c} string" for c in columns)
+            frames[table] = as_staged(spark.createDataFrame([], f"{text}, batchid date"), table)
     return Sources(**frames)
+
+
+def sources_from_records(records: DataFrame, feeds: dict[str, tuple[str, str]]) -> Sources:
+    """Parsed records (``member_path``, ``fields`` and ``batchid``) of any batches as loader input.
+
+    Fields are bound by header name; one that a file lacks is NULL.
+    """
+    feed = F.split_part(F.substring_index("member_path", "/", -1), F.lit("."), F.lit(2))
+
+    def rows(table: str) -> DataFrame:
+        mine = records.where(feed.isin([f for f, (t, _) in feeds.items() if t == table]))
+        return as_staged(mine.select(*[F.col("fields")[c].alias(c) for c in TYPING[table]], "batchid"), table)
+
+    return Sources(**{table: rows(table) for table in TYPING})

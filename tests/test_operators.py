@@ -42,7 +42,7 @@ def test_dense_keys_equal_row_number_across_buckets(spark):
     rnd = random.Random(3)
     rows = list({(rnd.randint(1, 4), rnd.randint(-1000, 10**9)) for _ in range(3000)})
     df = spark.createDataFrame(rows, "b int, id bigint")
-    got = assign_dense_keys(df, ["b", "id"], "sk", offset=10, target_bucket_rows=97)
+    got = assign_dense_keys(df, ["b", "id"], "sk", offset=10, ranges=7)
     want = df.withColumn("sk", F.row_number().over(Window.orderBy("b", "id")) + 10)
     assert sorted(got.collect()) == sorted(want.collect())
 
