@@ -1,16 +1,13 @@
-"""Columns computed in Python over Arrow batches, and intermediate tables in the shared folder."""
+"""Columns computed in Python over Arrow batches."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from martforge.session import work_dir
-
 ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
     "string": pa.string(), "binary": pa.binary(),
@@ -63,14 +60,3 @@ def add_columns(
             )
 
     return kept.mapInArrow(run, schema)
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back.
-
-    Later steps then neither recompute it nor depend on the executors that
-    made it.
-    """
-    path = f"{work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
