@@ -123,13 +123,15 @@ class WordBpe:
         """Merge and remember the ids of chunks not seen before."""
         # Capital sigma is lower-cased alike at the end of a word and inside it.
         plain = unicodedata.normalize("NFC", "\n".join(chunks)).replace("Σ", "σ").lower().split("\n")
-        split = [[p] if p.isalpha() else self.pieces.findall(p) for p in plain]
-        words = list({w for ws in split for w in ws} - self.known.keys())
-        if words:
-            # A word is a chunk of its own, too, so one memory serves both.
-            self.known.update(zip(words, self.merge(words)))
         known = self.known
-        known.update([(c, b"".join([known[w] for w in ws]) if ws[1:] else known[ws[0]]) for c, ws in zip(chunks, split)])
+        mixed = [(c, self.pieces.findall(p)) for c, p in zip(chunks, plain) if not p.isalpha()]
+        words = {p for p in plain if p.isalpha()}
+        words.update(w for _, ws in mixed for w in ws)
+        if words := list(words - known.keys()):
+            # A word is a chunk of its own, too, so one memory serves both.
+            known.update(zip(words, self.merge(words)))
+        known.update([(c, known[p]) for c, p in zip(chunks, plain) if c != p and p.isalpha()])
+        known.update([(c, b"".join([known[w] for w in ws])) for c, ws in mixed])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Each text's token ids (unsigned 32-bit); a missing text counts as empty."""

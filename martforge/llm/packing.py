@@ -24,9 +24,9 @@ from martforge.llm.batches import ddl, record_batch, slices
 from martforge.llm.bpe import WORD_END, WordBpe
 
 # Cost of a cut inside a document, in tokens of padding.
-SENTENCE_CUT, WORD_CUT = 8, 64
+SENTENCE_CUT, WORD_CUT = 4, 24
 # A stretch without a sentence end is open to cuts every so many tokens.
-WORD_CUT_STEP = 256
+WORD_CUT_STEP = 64
 # Tokens of a stream solved at a time; the window left open passes on to the next part.
 TOKENS_AT_ONCE = 1 << 20
 # Sequences of one task are numbered from its own multiple of this.
