@@ -2,6 +2,9 @@ import datetime as dt
 import io
 import zipfile
 
+from pyspark.sql import functions as F
+
+from martforge.sources import delimited
 from martforge.sources.archives import archive_extract, safe_member
 from martforge.sources.delimited import csv_scan, header_layout_check
 from martforge.sources.landing import batch_manifest, feed_routing, next_batch, staging_refresh
@@ -168,3 +171,57 @@ def test_staging_area_feeds_the_loader(spark, scratch):
     assert set(facts) == {1, 2}
     assert str(facts[1]["total_price"]) == "18.00" and facts[1]["insert_date"] == dt.date(2024, 1, 2)
     assert str(facts[2]["total_price"]) == "10.00"
+
+
+def _members(spark, files):
+    """Archive members from (member path, text) pairs made up for the test."""
+    rows = [("a.zip", path, text.encode()) for path, text in files]
+    return spark.createDataFrame(rows, "archive_path string, member_path string, content binary")
+
+
+def test_lines_keep_every_field_in_its_place(spark):
+    wide = ";".join(f"c{i}" for i in range(70)) + "\n" + ";".join(str(i) for i in range(70))
+    gap = 'CityID;;Zipcode;CountryID\r\n1;Alpha;"";\r\n2;"a;""b""";00123;7'
+    members = _members(spark, [("20240102/20240102.sales.csv", wide), ("20240102/20240102.cities.csv", gap)])
+    rows = {(r.member_path[18:-4], r.record_no): r.fields for r in delimited.csv_scan(members).collect()}
+    assert rows["sales", 1] == {f"c{i}": str(i) for i in range(70)}
+    assert rows["cities", 1] == {"cityid": "1", "zipcode": "", "countryid": None}
+    assert rows["cities", 2] == {"cityid": "2", "zipcode": "00123", "countryid": "7"}
+    found = {r.feed: r.found for r in delimited.header_layout_check(members).collect()}
+    assert found["cities"] == "cityid,,zipcode,countryid"
+
+
+def test_mart_from_parsed_files_equals_mart_from_staged_rows(spark, scratch):
+    from martforge.plans import loader
+    from martforge.plans.retail import FEEDS, LAYOUTS
+    from martforge.sources import staging
+
+    # Made-up files: the second sale's discount is not a number, so it is rejected and reported.
+    head = ";".join(LAYOUTS["sales"])
+    members = _members(spark, [
+        ("20240102/20240102.sales.csv", head + "\n1;7;10;100;3;0.10;1;20240102;T1\n2;7;10;100;3;abc;1;20240102;T1"),
+        ("20240102/20240102.products.csv", "ProductID;Price\n100;\"1,000.50\""),
+    ])
+    records = delimited.csv_scan(members).withColumn("batchid", F.lit("2024-01-02").cast("date"))
+    loader.load_pending_batches(spark, staging.sources_from_records(records, FEEDS), f"{scratch}/mart")
+    (fact,) = loader.read_loaded(spark, f"{scratch}/mart")["fact_sales"].collect()
+    assert (fact.sales_id, fact.sk_date, str(fact.total_price)) == (1, 8768, "2701.35")
+    report = spark.read.parquet(f"{scratch}/mart/domain_report").where("violations > 0").collect()
+    assert [(r.table_name, r.column_name, r.checked, r.violations) for r in report] == [("sales", "discount", 2, 1)]
+
+
+def test_a_batch_without_sales_is_logged_and_leftovers_vanish(spark, scratch):
+    from martforge.plans import loader
+    from martforge.plans.retail import FEEDS
+    from martforge.sources import staging
+
+    members = _members(spark, [("20240102/20240102.products.csv", "ProductID;Price\n100;5")])
+    records = delimited.csv_scan(members).withColumn("batchid", F.lit("2024-01-02").cast("date"))
+    # Facts that a stopped load left behind for the same batch.
+    left = spark.createDataFrame([], loader.FACT_SCHEMA).drop("insert_date")
+    left = left.unionByName(spark.range(1).select(*[F.lit(None).cast(t).alias(c) for c, t in left.dtypes]))
+    left.write.parquet(f"{scratch}/mart/fact_sales/insert_date=2024-01-02")
+    batches = loader.load_pending_batches(spark, staging.sources_from_records(records, FEEDS), f"{scratch}/mart")
+    assert len(batches) == 1 and loader.watermark(spark, f"{scratch}/mart") == batches[0]
+    assert loader.read_loaded(spark, f"{scratch}/mart")["fact_sales"].count() == 0
+    assert loader.load_pending_batches(spark, staging.sources_from_records(records, FEEDS), f"{scratch}/mart") == []
