@@ -319,6 +319,21 @@ def load_next_batch(spark: SparkSession, root: str, after: dt.date = EXAMPLE_WAT
     return loader.load_next_batch(spark, src, path)
 
 
+def load_batches_after(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 1, 31)) -> DataFrame:
+    """Start a new mart with the batches dated after ``start``; return the whole fact table."""
+    path = f"{work_dir(spark)}/mart-{uuid.uuid4().hex}"
+    loader.load_batches_after(spark, read_sources(spark, root), path, start)
+    return loader.read_loaded(spark, path)["fact_sales"]
+
+
+def rollback_to_batch(spark: SparkSession, root: str, batch: dt.date = EXAMPLE_BATCH) -> DataFrame:
+    """Load every staged batch into a new mart, take it back to ``batch``; return the facts that remain."""
+    path = f"{work_dir(spark)}/mart-{uuid.uuid4().hex}"
+    loader.load_pending_batches(spark, read_sources(spark, root), path)
+    loader.rollback_to_batch(spark, path, batch)
+    return loader.read_loaded(spark, path)["fact_sales"]
+
+
 def load_dim_product(spark: SparkSession, root: str) -> DataFrame:
     """The type 1 product dimension after loading every batch in order."""
     return _loaded_dimension(spark, root, "dim_product")
@@ -563,6 +578,15 @@ def unmatched_sales_keys(spark: SparkSession, root: str) -> DataFrame:
     return stacked.groupBy("insert_date", "key_name", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
+def late_arriving_links(spark: SparkSession, root: str) -> DataFrame:
+    """Facts whose customer, employee or product arrived in a later batch, written as a table of corrections."""
+    src, m = read_sources(spark, root), _mart(spark, root)
+    first = prepare.prepared_products(src).groupBy("product_id").agg(F.min("batchid").alias("first_batch"))
+    products = m.dim_product.select("product_id", "sk_product").join(first, "product_id")
+    links = audits.late_arriving_links(m.fact_sales, facts.first_deliveries(src), m.dim_customer, m.dim_employee, products)
+    return stored(links, "late-arriving-links")
+
+
 def surrogate_key_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Per fact: its batch, date key, the start of the bound customer and employee versions, product found."""
     m = _mart(spark, root)

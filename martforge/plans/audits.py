@@ -141,3 +141,36 @@ def domain_report(src: Sources) -> DataFrame:
     return every.join(counts, ["batchid", "table_name", "column_name", "rule"], "left").select(
         *every.columns, F.coalesce("checked", zero).alias("checked"), F.coalesce("violations", zero).alias("violations")
     )
+
+
+def late_arriving_links(
+    fact: DataFrame, sales: DataFrame, customers: DataFrame, employees: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Facts loaded before their customer, employee or product arrived, with the dimension row that now fits.
+
+    ``sales`` are the typed rows that the facts came from.  ``customers`` and
+    ``employees`` are the type 2 dimensions; ``products`` has ``product_id``,
+    ``sk_product`` and ``first_batch``.  Ids that never arrived give no row.
+    """
+    links = {"customer": "customerid", "employee": "salespersonid", "product": "productid"}
+    unbound = fact.where(" or ".join(f"sk_{name} is null" for name in links))
+    rows = unbound.join(sales.select(F.col("salesid").alias("sales_id"), *links.values()), "sales_id")
+    missing = F.array(*[
+        F.when(F.col(f"sk_{name}").isNull(), F.struct(F.lit(name).alias("key_name"), F.col(column).alias("business_id")))
+        for name, column in links.items()
+    ])
+    opened = rows.select("sales_id", "insert_date", F.explode(missing).alias("link")).select(
+        "sales_id", "link.key_name", "link.business_id", "insert_date"
+    ).where("business_id is not null")
+    first_versions = union_all([
+        d.groupBy(F.lit(name).alias("key_name"), F.col(f"{name}_id").alias("business_id")).agg(
+            F.min(start).alias("arrived"), F.min_by(f"sk_{name}", start).alias("surrogate_key")
+        )
+        for name, d, start in (
+            ("customer", customers, "start_date"), ("employee", employees, "start_date"), ("product", products, "first_batch")
+        )
+    ])
+    return opened.join(first_versions, ["key_name", "business_id"]).where(F.col("arrived") > F.col("insert_date")).select(
+        "sales_id", "key_name", "business_id", "insert_date", "arrived",
+        F.datediff("arrived", "insert_date").alias("days_late"), "surrogate_key",
+    )

@@ -193,19 +193,29 @@ def dimension_snapshots(name: str, rows: DataFrame, batches: list[dt.date]) -> D
     return scd2_snapshots(rows, batches, CLOSE_DAY_BEFORE).select(*DIM_EMPLOYEE_COLUMNS, "batch_date")
 
 
+def empty_partition(table: DataFrame, path: str, part: str, date: dt.date) -> None:
+    """Replace one partition of the ``table`` stored under ``path`` by one without rows."""
+    table.drop(part).limit(0).write.mode("overwrite").parquet(f"{path}/{part}={date}")
+
+
+def empty_after(spark: SparkSession, path: str, part: str, after: dt.date, inclusive: bool = False) -> None:
+    """Empty the partitions later than ``after`` (or from it on) of the table under ``path``, if there is one."""
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException:
+        return
+    later = F.col(part) >= F.lit(after) if inclusive else F.col(part) > F.lit(after)
+    for row in table.where(later).select(part).distinct().collect():
+        empty_partition(table, path, part, row[0])
+
+
 def publish(df: DataFrame, path: str, part: str, after: dt.date) -> None:
     """Write ``df`` as one partition per batch under ``path``.
 
     Partitions later than ``after`` are leftovers of a load that stopped
-    before logging its batches; those that ``df`` has no rows for are emptied.
+    before logging its batches, or of batches taken back; they are emptied first.
     """
-    try:
-        before = df.sparkSession.read.parquet(path)
-        left = before.where(F.col(part) > F.lit(after)).select(part).distinct().collect()
-    except AnalysisException:
-        left = []
-    for row in left:
-        before.drop(part).limit(0).write.mode("overwrite").parquet(f"{path}/{part}={row[0]}")
+    empty_after(df.sparkSession, path, part, after)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
 

@@ -6,7 +6,8 @@ Layout under the mart folder:
   ``dim_employee/batch_date=B`` - the whole dimension after batch B;
 * ``fact_sales/insert_date=B`` - the facts batch B added;
 * ``domain_report/batch_date=B`` - rule violations of B's staged rows;
-* ``batch_log/batch_date=B`` - written last, once everything else is.
+* ``batch_log/batch_date=B`` - written last, once everything else is;
+* ``skipped/after=A`` - that batches after A up to ``upto`` stay out for good.
 
 Parquet has no MERGE and a job must not overwrite the folder it reads, so
 every batch writes new folders and reads only state as of the last logged
@@ -122,6 +123,17 @@ def facts_as_of(spark: SparkSession, mart: str, batch: dt.date) -> DataFrame:
     return fact.where(F.col("insert_date") <= F.lit(batch)).select(*facts.FACT_COLUMNS)
 
 
+def without_skipped(spark: SparkSession, sources: Sources, mart: str) -> Sources:
+    """``sources`` without the batches that the mart leaves out for good."""
+    skipped = _read(spark, f"{mart}/skipped")
+    if skipped is None:
+        return sources
+    b = F.col("batchid")
+    for row in skipped.select("after", "upto").collect():
+        sources = sources.where_batch((b <= F.lit(row["after"])) | (b > F.lit(row["upto"])))
+    return sources
+
+
 def _batch_sources(sources: Sources, batch: dt.date) -> Sources:
     """The feeds of one batch; categories keep earlier batches for carry-forward."""
     b = F.lit(batch)
@@ -248,6 +260,7 @@ def _raise_on_problems(dim_product, dim_customer, dim_employee, added, batch) ->
 def load_next_batch(spark: SparkSession, sources: Sources, mart: str) -> DataFrame:
     """Load the earliest staged batch after the last logged one; fails when none is pending."""
     after = watermark(spark, mart)
+    sources = without_skipped(spark, sources, mart)
     batch = next_staged_batch(sources, after)
     return load_batch(spark, sources, mart, batch, after)[0]
 
@@ -260,6 +273,7 @@ def retry_batch_load(spark: SparkSession, sources: Sources, mart: str, batch: dt
     after = watermark(spark, mart)
     if batch <= after:
         raise ValueError(f"batch {batch} is already loaded (last logged batch {after})")
+    sources = without_skipped(spark, sources, mart)
     expected = next_staged_batch(sources, after)
     if batch != expected:
         raise ValueError(f"batch {batch} is not the next pending batch ({expected})")
@@ -282,6 +296,7 @@ def load_pending_batches(
     from martforge.plans import catchup
 
     after = watermark(spark, mart)
+    sources = without_skipped(spark, sources, mart)
     batches = [b for b in pending_batches(sources, after) if upto is None or b <= upto]
     if not batches:
         return []
@@ -298,6 +313,45 @@ def load_pending_batches(
     return batches
 
 
+def load_batches_after(spark: SparkSession, sources: Sources, mart: str, start: dt.date) -> list[dt.date]:
+    """Load every staged batch dated after ``start`` and leave out those before it that aren't loaded yet.
+
+    The batches left out are noted in the mart, so no later load takes them
+    or looks names up in them.  Refuses a start before the last logged batch.
+    """
+    after = watermark(spark, mart)
+    if start < after:
+        raise ValueError(f"batches up to {after} are already loaded; cannot start after {start}")
+    if start > after:
+        spark.createDataFrame([(start,)], "upto date").coalesce(1).write.mode("overwrite").parquet(
+            f"{mart}/skipped/after={after}"
+        )
+    return load_pending_batches(spark, sources, mart)
+
+
+def rollback_to_batch(spark: SparkSession, mart: str, batch: dt.date) -> list[dt.date]:
+    """Take the mart back to its state right after ``batch``; return the batches taken back, latest first.
+
+    Every batch left its own dimension snapshots, so taking later batches off
+    the log restores the dimensions.  They leave it latest first, and their
+    facts only afterwards: a rollback that stops midway leaves a mart as of
+    some batch in between, and running it again finishes the job.  Refuses a
+    date that isn't logged.
+    """
+    from martforge.plans import catchup
+
+    logged = _read(spark, f"{mart}/batch_log")
+    dates = sorted((r[0] for r in logged.select("batch_date").collect()), reverse=True) if logged is not None else []
+    if batch not in dates:
+        raise ValueError(f"{batch} is not a loaded batch")
+    later = [d for d in dates if d > batch]
+    for date in later:
+        catchup.empty_partition(logged, f"{mart}/batch_log", "batch_date", date)
+    catchup.empty_after(spark, f"{mart}/skipped", "after", batch, inclusive=True)
+    catchup.empty_after(spark, f"{mart}/fact_sales", "insert_date", batch)
+    return later
+
+
 def load_dimension(spark: SparkSession, sources: Sources, mart: str, name: str) -> list[dt.date]:
     """Load every batch into dimension ``name`` of an empty mart, reading only the feeds it needs.
 
