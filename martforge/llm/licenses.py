@@ -2,13 +2,19 @@
 
 Every statement that mentions a licence is compared with known licence texts
 by the cosine of their TF-IDF vectors.  Files without a licence of their own
-take that of the nearest folder above them that holds a licence file.  All
-steps are joins and aggregates over sparse (statement, term, weight) rows;
-equal statements are compared once.
+take that of the nearest folder above them that holds a licence file: one that
+is named so, or whose whole text is that of a licence.  All steps are joins and
+aggregates over sparse (statement, term, weight) rows; equal statements are
+compared once.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +45,16 @@ TEMPLATES = [
 MENTIONS = "licen[cs]|public domain"
 STATEMENT_END = r"\n|(?<=[.!?;])\s+(?=[A-Z])"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
-# Least cosine of a statement with a template, and least share of a file's words in such statements for a licence file.
-SIMILAR, LICENSE_FILE_SHARE = 0.6, 0.5
+# Least cosine of a statement with a template, and of a whole file with a full licence text to count as a licence file.
+SIMILAR, SAME_TEXT = 0.6, 0.9
+# How a file begins that states its licence in a comment and is no licence text itself.
+COMMENT = r'^\s*+(?:#|//|/\*|--|;|%|<!--|""")'
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Short names and full texts of licences."""
+    folder = resources.files("martforge.llm") / "license_texts"
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt"))
 
 
 def terms(text: str | Column) -> Column:
@@ -48,34 +62,58 @@ def terms(text: str | Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda t: t != "")
 
 
-def weigh(statements: DataFrame, frequencies: DataFrame, total: int, key: str) -> DataFrame:
-    """Sparse unit vectors (key, term, weight) of ``statements`` (key, statement)."""
-    counts = statements.select(key, F.explode(terms("statement")).alias("term")).groupBy(key, "term").count()
-    idf = F.log(F.lit(1.0 + total) / (1 + F.coalesce("df", F.lit(0)))) + 1
-    weighed = counts.join(frequencies, "term", "left").select(key, "term", (F.col("count") * idf).alias("w"))
-    norms = weighed.groupBy(key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    return weighed.join(norms, key).select(key, "term", (F.col("w") / F.col("norm")).alias("weight"))
-
-
-def match_statements(statements: DataFrame) -> DataFrame:
-    """The most similar licence of each distinct ``statement``: statement, license, similarity."""
+class Templates:
+    """Unit vectors of the known licence texts, and the rarity of their terms among them."""
+
+    def __init__(self):
+        full = full_texts()
+        self.known = [(i, n, i >= len(TEMPLATES)) for i, (n, _) in enumerate(TEMPLATES + full)]
+        counts = [Counter(re.findall("[a-z0-9]+", t.lower())) for _, t in TEMPLATES + full]
+        frequencies = Counter(t for c in counts for t in c)
+        # Terms that no template holds are the rarest.
+        self.rarest = math.log(1 + len(counts)) + 1
+        self.rarity = {t: self.rarest - math.log(1 + n) for t, n in frequencies.items()}
+        self.weights = []
+        for i, c in enumerate(counts):
+            raw = {t: (1 + math.log(n)) * self.rarity[t] for t, n in c.items()}
+            norm = math.sqrt(sum(w * w for w in raw.values()))
+            self.weights += [(i, t, w / norm) for t, w in raw.items()]
+
+    def may_match(self, text: str | Column) -> Column:
+        """False only for texts whose cosine with every template is below ``SIMILAR``.
+
+        The known terms of a similar text hold at least SIMILAR**2 of its squared
+        norm.  A term that occurs n times adds at most 1.48 n to theirs and at
+        least 1 to that of the others, in units of the rarest term's weight.
+        """
+        held = terms(text)
+        known = F.size(F.filter(held, lambda t: t.isin(list(self.rarity))))
+        others = F.size(F.array_distinct(F.filter(held, lambda t: ~t.isin(list(self.rarity)))))
+        return (known > 0) & (1.48 * (1 - SIMILAR**2) * known >= SIMILAR**2 * others)
+
+
+def match_statements(statements: DataFrame, templates: Templates) -> DataFrame:
+    """The most similar licence of each distinct ``statement``, by its hash ``sid``: license, similarity, full_text.
+
+    ``full_text`` is the similarity with the nearest full licence text.
+    """
     spark = statements.sparkSession
-    distinct = stored(statements.select("statement").distinct().withColumn("sid", F.xxhash64("statement")), "statements")
-    known = spark.createDataFrame([(i, n, t) for i, (n, t) in enumerate(TEMPLATES)], "tid int, license string, statement string")
-    every = distinct.select("statement").unionByName(known.select("statement"))
-    frequencies = every.select(F.explode(F.array_distinct(terms("statement"))).alias("term")).groupBy("term").agg(
-        F.count("*").alias("df")
-    )
-    total = distinct.count() + len(TEMPLATES)
-    templates = weigh(known, frequencies, total, "tid").withColumnRenamed("weight", "known_weight")
-    # A few hundred rows, one for each word of the templates.
-    dots = weigh(distinct, frequencies, total, "sid").join(F.broadcast(templates), "term").groupBy("sid", "tid").agg(
-        F.sum(F.col("weight") * F.col("known_weight")).alias("similarity")
-    )
-    best = dots.join(F.broadcast(known.select("tid", "license")), "tid").groupBy("sid").agg(
-        F.max_by("license", F.struct("similarity", -F.col("tid"))).alias("license"), F.max("similarity").alias("similarity")
+    counts = statements.select("sid", "statement").dropDuplicates(["sid"]).select(
+        "sid", F.explode(terms("statement")).alias("term")
+    ).groupBy("sid", "term").count()
+    # Some thousand rows, one for each word of the templates; the templates are a few dozen.
+    rarity = F.broadcast(spark.createDataFrame(list(templates.rarity.items()), "term string, rarity double"))
+    known = F.broadcast(spark.createDataFrame(templates.weights, "tid int, term string, known_weight double"))
+    names = F.broadcast(spark.createDataFrame(templates.known, "tid int, license string, full boolean"))
+    weight = (1 + F.log("count")) * F.coalesce("rarity", F.lit(templates.rarest))
+    weighed = stored(counts.join(rarity, "term", "left").select("sid", "term", weight.alias("weight")), "statement-terms")
+    norms = weighed.groupBy("sid").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    dots = weighed.join(known, "term").groupBy("sid", "tid").agg(F.sum(F.col("weight") * F.col("known_weight")).alias("dot"))
+    similar = dots.join(norms, "sid").withColumn("similarity", F.least(F.lit(1.0), F.round(F.col("dot") / F.col("norm"), 9)))
+    return similar.where(F.col("similarity") >= SIMILAR).join(names, "tid").groupBy("sid").agg(
+        F.max_by("license", F.struct("similarity", -F.col("tid"))).alias("license"), F.max("similarity").alias("similarity"),
+        F.max(F.when(F.col("full"), F.col("similarity"))).alias("full_text"),
     )
-    return distinct.join(best.where(F.col("similarity") >= SIMILAR), "sid").select("statement", "license", "similarity")
 
 
 def folder(path: str | Column) -> Column:
@@ -101,23 +139,27 @@ def find_licenses(files: DataFrame) -> DataFrame:
     are left out; rows that share a path count as one file.
     """
     files = files.where(F.col("path").isNotNull()).select("path", "text")
-    mentioning = files.where(F.lower("text").rlike(MENTIONS)).select(
-        "path", F.size(terms("text")).alias("words"), F.explode(F.split("text", STATEMENT_END)).alias("statement")
+    templates = Templates()
+    mentioned = F.filter(F.split("text", STATEMENT_END), lambda s: F.lower(s).rlike(MENTIONS))
+    whole = F.when(templates.may_match("text"), F.array("text"))
+    found = F.concat(
+        F.transform(mentioned, lambda s: F.struct(F.trim(s).alias("statement"), F.lit(False).alias("whole"))),
+        F.transform(F.coalesce(whole, F.array().cast("array<string>")), lambda s: F.struct(s.alias("statement"), (~s.rlike(COMMENT)).alias("whole"))),
     )
     statements = stored(
-        mentioning.select("path", "words", F.trim("statement").alias("statement")).where(F.lower("statement").rlike(MENTIONS)),
+        files.select("path", F.explode(found).alias("s")).select("path", "s.*", F.xxhash64("s.statement").alias("sid")),
         "license-statements",
     )
-    declared = statements.join(match_statements(statements), "statement")
+    declared = statements.select("path", "whole", "sid").join(match_statements(statements, templates), "sid")
     choice = F.struct("similarity", "license")
     own = stored(
         declared.groupBy("path").agg(
             F.max_by("license", choice).alias("license"), F.max("similarity").alias("similarity"),
-            (F.sum(F.size(terms("statement"))) / F.max("words")).alias("share"),
+            F.max(F.when(F.col("whole"), F.col("full_text"))).alias("full_text"),
         ),
         "declared-licenses",
     )
-    license_files = own.where(F.col("path").rlike(LICENSE_FILE) | (F.col("share") >= LICENSE_FILE_SHARE))
+    license_files = own.where(F.col("path").rlike(LICENSE_FILE) | (F.col("full_text") >= SAME_TEXT))
     folders = license_files.groupBy(folder("path").alias("folder")).agg(
         F.max_by("license", choice).alias("license"), F.max("similarity").alias("similarity")
     )

@@ -145,9 +145,12 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its licence, or that of its source if a document there is a licence text.
 
-    A document's path is its id in a folder named after its source.
+    A document's path is its id in a folder named after its source.  One
+    without a source has a folder of its own, so that it shares no licence.
     """
-    documents = table(spark, root, "documents").withColumn("path", F.concat_ws("/", "source", F.col("doc_id").cast("string")))
+    own_id = F.col("doc_id").cast("string")
+    place = F.coalesce("source", F.concat(F.lit("no-source-"), own_id))
+    documents = table(spark, root, "documents").withColumn("path", F.concat_ws("/", place, own_id))
     found = licenses.find_licenses(documents)
     return found.select(
         F.substring_index("path", "/", -1).cast("bigint").alias("doc_id"), "path", "license", "similarity", "found_in"

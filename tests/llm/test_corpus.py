@@ -226,6 +226,18 @@ def test_licenses_and_their_inheritance(spark):
     }
 
 
+def test_only_licence_texts_license_their_folder(spark, scratch):
+    mit = dict(licenses.full_texts())["MIT"]
+    statement = "Was orer.\nThis work is licensed under the GNU General Public License, version 3."
+    rows = [
+        (1, "a", statement), (2, "a", "x"), (3, "b", "Copyright 2020 A. Person\n\n" + mit), (4, "b", "x"),
+        (5, None, mit), (6, None, "x"), (7, "c", "x"), (8, "d", "# " + mit.replace("\n", "\n# ") + "\nx = 1"), (9, "d", "x"),
+    ]
+    spark.createDataFrame(rows, "doc_id bigint, source string, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r.license for r in queries.document_licenses(spark, scratch).collect()}
+    assert got == {1: "GPL-3.0", 2: None, 3: "MIT", 4: "MIT", 5: "MIT", 6: None, 7: None, 8: "MIT", 9: None}
+
+
 def test_shards_are_even_and_keep_groups_together(spark):
     # One group holds a third of all rows, more than a shard may.
     rows = [(i, 0 if i % 3 == 0 else i // 4 if i % 2 else None) for i in range(1200)]
