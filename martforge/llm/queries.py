@@ -69,7 +69,10 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """The model learned from the labelled documents that are not held out."""
     labels = table(spark, root, "labels").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.train_toxicity(table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    documents = table(spark, root, "documents")
+    # Labels meet hashes, so that no text is shuffled to find its label.
+    hashes = documents.select("doc_id", toxicity.text_hash("text").alias("hash"))
+    return toxicity.train_on_hashes(documents.select("text"), hashes.join(labels, "doc_id").select("hash", "toxic"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ import math
 import re
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.batches import add_columns
@@ -96,17 +96,37 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     return ToxicityModel({w: float(weights[i]) for w, i in ids.items() if common[i] and abs(weights[i]) > 0.1})
 
 
+def text_hash(text: str) -> Column:
+    """What copies of a text share; missing texts count as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def train_on_hashes(texts: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model fitted to at most ``MAX_TRAINING_DOCUMENTS`` distinct texts, those of the lowest hashes.
+
+    ``texts`` has ``text``; ``labels`` has ``hash``, the :func:`text_hash` of a
+    text, and ``toxic``.  Copies count once, as toxic if at least half of
+    their labels say so.
+    """
+    chosen = labels.where("toxic is not null").groupBy("hash").agg(
+        (F.avg(F.col("toxic").cast("int")) >= 0.5).cast("int").alias("toxic")
+    ).orderBy("hash").limit(MAX_TRAINING_DOCUMENTS)
+    found = texts.select(F.coalesce("text", F.lit("")).alias("text"), text_hash("text").alias("hash")).join(
+        F.broadcast(chosen), "hash"
+    )
+    rows = found.groupBy("hash").agg(F.first("text").alias("text"), F.first("toxic").alias("toxic")).toArrow().sort_by("hash")
+    return fit(rows.column("text").to_pylist(), rows.column("toxic").to_pylist())
+
+
 def train_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """A model fitted to at most ``MAX_TRAINING_DOCUMENTS`` labelled texts, chosen by their hash.
+    """A model fitted to a bounded number of distinct labelled texts, chosen by their hash.
 
     Rows without a label are left out; missing texts count as empty.  Without
     any toxic text the model finds nothing.
     """
-    usable = labelled.select(F.coalesce(text, F.lit("")).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-    rows = (
-        usable.where("toxic is not null").orderBy(F.xxhash64("text"), "toxic").limit(MAX_TRAINING_DOCUMENTS).toArrow()
+    return train_on_hashes(
+        labelled.select(F.col(text).alias("text")), labelled.select(text_hash(text).alias("hash"), F.col(toxic).alias("toxic"))
     )
-    return fit(rows.column("text").to_pylist(), rows.column("toxic").to_pylist())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from martforge.llm import (
     bpe, html_examples, html_text, licenses, order_hash, packing, queries, secret_scan, sharding, simhash, toxicity,
@@ -166,6 +167,17 @@ def test_toxicity_is_learned_from_document_labels(odd):
     assert len(scored) == 10 and scored[3] == scored[4] == 0
 
 
+def test_copies_do_not_use_up_the_training_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_TRAINING_DOCUMENTS", 60)
+    texts = [(f"you nasty rotter {i}." if i % 2 else f"a calm day {i}.", i % 2) for i in range(40)]
+    # Of these harmless texts, the one with the lowest hash has more copies than the sample holds.
+    harmless = spark.createDataFrame([(f"fine weather {i}.", 0) for i in range(500)], "text string, toxic int")
+    copied = harmless.orderBy(F.xxhash64("text")).first().text
+    labelled = spark.createDataFrame(texts + [(copied, 0)] * 100, "text string, toxic int")
+    model = toxicity.train_toxicity(labelled)
+    assert model.sentences("You nasty rotter.")[0][2] > 0.5 and not [s for s in model.sentences(copied) if s[2] > 0.5]
+
+
 def test_top_k_equals_brute_force(spark):
     random = np.random.default_rng(4)
     vectors = random.integers(-60, 60, (700, 24))
