@@ -1,7 +1,7 @@
 """Licences of files, from statements in their text or from the folders above them.
 
-Every statement that mentions a licence is compared with known licence texts
-by the cosine of their TF-IDF vectors.  Files without a licence of their own
+Statements that mention a licence, and all paragraphs, file headers and whole
+files, are compared with known licence texts by the cosine of their TF-IDF vectors.  Files without a licence of their own
 take that of the nearest folder above them that holds a licence file: one that
 is named so, or whose whole text is that of a licence.  All steps are joins and
 aggregates over sparse (statement, term, weight) rows; equal statements are
@@ -41,14 +41,50 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software under this license."),
     ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0."),
 ]
-# A statement without any of these words declares no licence.
+GNU_NOTICE = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0} as published by "
+    "the Free Software Foundation; either version {1} of the License, or (at your option) any later version."
+)
+GNU_WARRANTY = (
+    " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. You should have "
+    "received a copy of the GNU {0} along with this program. If not, see <https://www.gnu.org/licenses/>."
+)
+GNU = [
+    ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"), ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+]
+APACHE_NOTICE = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
+    "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+)
+APACHE_WARRANTY = (
+    " Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+    '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific '
+    "language governing permissions and limitations under the License."
+)
+# Standard headers; those of the short licences are their full texts.
+HEADERS = [(short, text.format(name, version)) for short, name, version in GNU for text in (GNU_NOTICE, GNU_NOTICE + GNU_WARRANTY)] + [
+    ("Apache-2.0", APACHE_NOTICE), ("Apache-2.0", APACHE_NOTICE + APACHE_WARRANTY),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+     "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+]
+# One of these words is in every template of a single statement; only texts with one are compared with those.
 MENTIONS = "licen[cs]|public domain"
 STATEMENT_END = r"\n|(?<=[.!?;])\s+(?=[A-Z])"
+# Lines without a letter or digit, comment signs or not, part paragraphs.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 # Least cosine of a statement with a template, and of a whole file with a full licence text to count as a licence file.
 SIMILAR, SAME_TEXT = 0.6, 0.9
 # How a file begins that states its licence in a comment and is no licence text itself.
 COMMENT = r'^\s*+(?:#|//|/\*|--|;|%|<!--|""")'
+# The comment at the top of a file.
+HEADER = (
+    r'^\s*+(?:#![^\n]*+\s++)?(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->|"""[\s\S]*?"""'
+    r"|(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+(?:\n|$))++)"
+)
 
 
 def full_texts() -> list[tuple[str, str]]:
@@ -66,9 +102,10 @@ class Templates:
     """Unit vectors of the known licence texts, and the rarity of their terms among them."""
 
     def __init__(self):
-        full = full_texts()
-        self.known = [(i, n, i >= len(TEMPLATES)) for i, (n, _) in enumerate(TEMPLATES + full)]
-        counts = [Counter(re.findall("[a-z0-9]+", t.lower())) for _, t in TEMPLATES + full]
+        kinds = {"statement": TEMPLATES, "header": HEADERS, "full": full_texts()}
+        every = [(name, kind, text) for kind, texts in kinds.items() for name, text in texts]
+        self.known = [(i, name, kind) for i, (name, kind, _) in enumerate(every)]
+        counts = [Counter(re.findall("[a-z0-9]+", text.lower())) for *_, text in every]
         frequencies = Counter(t for c in counts for t in c)
         # Terms that no template holds are the rarest.
         self.rarest = math.log(1 + len(counts)) + 1
@@ -86,33 +123,56 @@ class Templates:
         norm.  A term that occurs n times adds at most 1.48 n to theirs and at
         least 1 to that of the others, in units of the rarest term's weight.
         """
-        held = terms(text)
-        known = F.size(F.filter(held, lambda t: t.isin(list(self.rarity))))
-        others = F.size(F.array_distinct(F.filter(held, lambda t: ~t.isin(list(self.rarity)))))
-        return (known > 0) & (1.48 * (1 - SIMILAR**2) * known >= SIMILAR**2 * others)
+        def likely(held: Column) -> Column:
+            known = F.size(F.filter(held, lambda t: t.isin(list(self.rarity))))
+            others = F.size(F.array_distinct(F.filter(held, lambda t: ~t.isin(list(self.rarity)))))
+            return (known > 0) & (1.48 * (1 - SIMILAR**2) * known >= SIMILAR**2 * others)
+
+        # Within a lambda function, the terms are split off once.
+        return F.exists(F.array(terms(text)), likely)
+
+
+def passages(text: str, templates: Templates) -> Column:
+    """The parts of a text that may declare a licence: (statement, whole), the latter for a whole text without comment signs.
+
+    They are statements that mention one, and of paragraphs, all likely
+    paragraphs together, the header and the whole text those that may match.
+    """
+    def part(whole: bool):
+        return lambda s: F.struct(F.trim(s).alias("statement"), (~s.rlike(COMMENT) if whole else F.lit(False)).alias("whole"))
+
+    mentioned = F.filter(F.split(text, STATEMENT_END), lambda s: F.lower(s).rlike(MENTIONS))
+    likely = F.filter(F.split(text, PARAGRAPH_END), templates.may_match)
+    joined = F.transform(F.array(likely), lambda found: F.concat(found, F.array(F.array_join(found, "\n\n"))))[0]
+    larger = F.filter(F.array(F.regexp_extract(text, HEADER, 0)), templates.may_match)
+    return F.concat(
+        F.transform(F.array_distinct(F.concat(mentioned, joined, larger)), part(False)),
+        F.transform(F.filter(F.array(text), templates.may_match), part(True)),
+    )
 
 
 def match_statements(statements: DataFrame, templates: Templates) -> DataFrame:
     """The most similar licence of each distinct ``statement``, by its hash ``sid``: license, similarity, full_text.
 
-    ``full_text`` is the similarity with the nearest full licence text.
+    ``full_text`` is the similarity with the nearest full licence text.  Texts
+    that do not mention a licence are compared with headers and full texts only.
     """
     spark = statements.sparkSession
-    counts = statements.select("sid", "statement").dropDuplicates(["sid"]).select(
-        "sid", F.explode(terms("statement")).alias("term")
-    ).groupBy("sid", "term").count()
+    distinct = statements.select("sid", "mentions", "statement").dropDuplicates(["sid"])
+    counts = distinct.select("sid", "mentions", F.explode(terms("statement")).alias("term")).groupBy("sid", "mentions", "term").count()
     # Some thousand rows, one for each word of the templates; the templates are a few dozen.
     rarity = F.broadcast(spark.createDataFrame(list(templates.rarity.items()), "term string, rarity double"))
     known = F.broadcast(spark.createDataFrame(templates.weights, "tid int, term string, known_weight double"))
-    names = F.broadcast(spark.createDataFrame(templates.known, "tid int, license string, full boolean"))
+    names = F.broadcast(spark.createDataFrame(templates.known, "tid int, license string, kind string"))
     weight = (1 + F.log("count")) * F.coalesce("rarity", F.lit(templates.rarest))
-    weighed = stored(counts.join(rarity, "term", "left").select("sid", "term", weight.alias("weight")), "statement-terms")
+    weighed = stored(counts.join(rarity, "term", "left").select("sid", "mentions", "term", weight.alias("weight")), "statement-terms")
     norms = weighed.groupBy("sid").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    dots = weighed.join(known, "term").groupBy("sid", "tid").agg(F.sum(F.col("weight") * F.col("known_weight")).alias("dot"))
+    dots = weighed.join(known, "term").groupBy("sid", "mentions", "tid").agg(F.sum(F.col("weight") * F.col("known_weight")).alias("dot"))
     similar = dots.join(norms, "sid").withColumn("similarity", F.least(F.lit(1.0), F.round(F.col("dot") / F.col("norm"), 9)))
-    return similar.where(F.col("similarity") >= SIMILAR).join(names, "tid").groupBy("sid").agg(
+    matching = similar.where(F.col("similarity") >= SIMILAR).join(names, "tid").where("mentions or kind <> 'statement'")
+    return matching.groupBy("sid").agg(
         F.max_by("license", F.struct("similarity", -F.col("tid"))).alias("license"), F.max("similarity").alias("similarity"),
-        F.max(F.when(F.col("full"), F.col("similarity"))).alias("full_text"),
+        F.max(F.when(F.col("kind") == "full", F.col("similarity"))).alias("full_text"),
     )
 
 
@@ -140,14 +200,10 @@ def find_licenses(files: DataFrame) -> DataFrame:
     """
     files = files.where(F.col("path").isNotNull()).select("path", "text")
     templates = Templates()
-    mentioned = F.filter(F.split("text", STATEMENT_END), lambda s: F.lower(s).rlike(MENTIONS))
-    whole = F.when(templates.may_match("text"), F.array("text"))
-    found = F.concat(
-        F.transform(mentioned, lambda s: F.struct(F.trim(s).alias("statement"), F.lit(False).alias("whole"))),
-        F.transform(F.coalesce(whole, F.array().cast("array<string>")), lambda s: F.struct(s.alias("statement"), (~s.rlike(COMMENT)).alias("whole"))),
-    )
     statements = stored(
-        files.select("path", F.explode(found).alias("s")).select("path", "s.*", F.xxhash64("s.statement").alias("sid")),
+        files.select("path", F.explode(passages("text", templates)).alias("s")).select(
+            "path", "s.*", F.xxhash64("s.statement").alias("sid"), F.lower("s.statement").rlike(MENTIONS).alias("mentions")
+        ),
         "license-statements",
     )
     declared = statements.select("path", "whole", "sid").join(match_statements(statements, templates), "sid")

@@ -250,6 +250,24 @@ def test_only_licence_texts_license_their_folder(spark, scratch):
     assert got == {1: "GPL-3.0", 2: None, 3: "MIT", 4: "MIT", 5: "MIT", 6: None, 7: None, 8: "MIT", 9: None}
 
 
+def test_headers_are_compared_whole(spark):
+    def comment(text):
+        return "\n".join(f"# {line}".rstrip() for line in text.split("\n")) + "\nimport os\nprint(os.name)\n"
+
+    gnu = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version {} of the License, or
+(at your option) any later version."""
+    full = dict(licenses.full_texts())
+    story = "The boat lay in the yard for three summers, and every evening he sat in it and read the paper."
+    files = {f"{n}.py": (comment(full[n]), n) for n in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")}
+    files |= {f"{v}.py": (comment(gnu.format(v)), f"GPL-{v}.0") for v in (2, 3)}
+    files |= {f"full/{n}/text": (t, n) for n, t in full.items()}
+    files |= {"amid": (f"{story}\n\n{full['BSD-3-Clause']}\n\n{story}", "BSD-3-Clause"), "none": (f"{story}\n\n4.0\n\n{story}", None)}
+    df = spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")
+    assert {r.path: r.license for r in licenses.find_licenses(df).collect()} == {p: n for p, (_, n) in files.items()}
+
+
 def test_shards_are_even_and_keep_groups_together(spark):
     # One group holds a third of all rows, more than a shard may.
     rows = [(i, 0 if i % 3 == 0 else i // 4 if i % 2 else None) for i in range(1200)]
