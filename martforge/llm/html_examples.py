@@ -50,4 +50,10 @@ PAGES = [
     the village.</p><p class="promo">Subscribe now and read four weeks for the price of one.</p><p>¶Nobody was hurt.</p>
     <div class="tags"><a href="/snow">snow</a> <a href="/road">road</a></div></article>
     <div id="disqus"><p>First! Great article, I was on one of those buses and the driver was wonderful.</p></div>""",
+    """<form id="aspnetForm"><div class="menu"><a href="/">Start</a> <a href="/o">Offices</a></div><article><h1>¶Opening hours</h1>
+    <p>¶The town hall is open from Monday to Thursday, and on Fridays until noon.</p><p>¶Please bring your papers.</p></article>
+    <div class="footer"><p>The town is not liable for the content of other pages.</p></div></form>""",
+    """<div class="layout has-sidebar"><main><h1>¶Old bridges</h1><p>¶Of the nine bridges in the valley, four were built before the
+    road was, and carried only people and goats.</p></main><aside><p>Walks through the valley start every Sunday at the old mill,
+    in any weather.</p></aside></div>""",
 ]

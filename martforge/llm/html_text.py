@@ -78,7 +78,8 @@ def named_as(tag: str, attributes: str, inside_main: bool) -> tuple[bool, bool]:
 def read_blocks(page: str) -> list[Block]:
     """The non-empty text blocks of a page, in order, with character references decoded."""
     blocks: list[Block] = []
-    around: list[tuple[str, bool, bool]] = []
+    # Tag, rest, main, whether an article within still counts as rest, whether within an article or main element.
+    around: list[tuple[str, bool, bool, bool, bool]] = []
     parts: list[str] = []
     linked, in_link, own, heading = 0, False, False, False
 
@@ -110,11 +111,15 @@ def read_blocks(page: str) -> list[Block]:
                 while around.pop()[0] != tag:
                     pass
             continue
-        rest_before, main_before = (around[-1][1], around[-1][2]) if around else (False, False)
+        rest_before, main_before, firm, inside = around[-1][1:] if around else (False,) * 4
         rest, main = named_as(tag, m["attributes"], main_before)
         if tag in SURROUNDING:
             if not m["attributes"].endswith("/"):
-                around.append((tag, rest_before or rest, main_before or main))
+                # Forms and named elements may wrap a whole page: an article or main element in them starts anew.
+                opens = tag in MAIN_TAGS
+                held = firm if opens else rest_before
+                firm = firm or rest and (inside or tag in REST_TAGS - {"form"})
+                around.append((tag, held or rest, main_before or main, firm, inside or opens))
         else:
             own, heading = rest, tag in HEADINGS
     close()

@@ -224,6 +224,13 @@ def test_page_text_keeps_the_article(spark):
     assert html_text.main_text(page, html_text.train_tree(html_examples.PAGES)) == "Tea & cake\nIt's four o’clock. Sit down."
 
 
+@pytest.mark.parametrize("wrapper", ["form id='aspnetForm'", "div class='layout has-sidebar'"])
+def test_wrappers_of_a_page_keep_its_article(wrapper):
+    text = "The ferry runs every hour from the first of May until the end of October."
+    page = f"<{wrapper}><article><p>{text}</p><aside><p>{text}</p></aside></article><aside><article><p>{text}</p></article></aside>"
+    assert html_text.main_text(page, html_text.train_tree(html_examples.PAGES)) == text
+
+
 def test_licenses_and_their_inheritance(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/code.py", "x = 1"), ("a/b/own.py", "Some code\nLicensed under the "
