@@ -12,13 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import bpe, html_text, licenses, order_hash, packing, secret_scan, sharding, simhash, toxicity, vector_search
+from martforge.llm import (
+    bpe, html_text, licenses, order_hash, packing, secret_scan, sharding, simhash, toxicity, url_filter, vector_search,
+)
 from martforge.session import stored
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 TOXIC_FROM = 0.3
 SHARDS = 24
 BASE_SECRETS = ["assign", "access", "hex"]
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"), url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -158,3 +165,10 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         F.substring_index("path", "/", -1).cast("bigint").alias("doc_id"), "path", "license", "similarity", "found_in"
     )
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: host and path of its address, the rule that fits, and whether the page is wanted."""
+    model = url_filter.train_urls(url_filter.word_shares(table(spark, root, "documents")))
+    judged = url_filter.judge_urls(table(spark, root, "pages").select("page_id", "url"), model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "words")
