@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -35,6 +37,19 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Itera
             yield batch.slice(first, rows)
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have about ``size`` bytes together, or that hold a single longer text."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lengths, dtype=np.int64)
+        first = 0
+        while first < batch.num_rows:
+            last = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + size, "right"))
+            last = min(max(last, first + 1), first + ROWS_AT_ONCE)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def add_columns(
     df: DataFrame, inputs: Sequence[str], outputs: dict[str, str], start: Callable[[], Callable]
 ) -> DataFrame:
