@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm import (
-    bpe, html_text, licenses, order_hash, packing, secret_scan, sharding, simhash, toxicity, url_filter, vector_search,
+    alignment, bpe, html_text, licenses, order_hash, packing, secret_scan, sharding, simhash, toxicity, url_filter,
+    vector_search,
 )
 from martforge.session import stored
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+BYTE_VOCABULARY_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOXIC_FROM = 0.3
 SHARDS = 24
 BASE_SECRETS = ["assign", "access", "hex"]
@@ -172,3 +174,17 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     model = url_filter.train_urls(url_filter.word_shares(table(spark, root, "documents")))
     judged = url_filter.judge_urls(table(spark, root, "pages").select("page_id", "url"), model, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "words")
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how the tokens of a byte-level and a piece vocabulary group and link, and how usual its links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, PIECE_MODEL_FILE), "rb") as file:
+        model = file.read()
+    vocabulary = bpe.read_vocabulary(os.path.join(folder, BYTE_VOCABULARY_FILE))
+    aligned = alignment.align_tokens(table(spark, root, "documents"), vocabulary, model)
+    # Groups are stored as digests only, since as text they are several times as large as the documents.
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    digests = aligned.withColumn("groups_sha256", digest).drop("groups")
+    scored = alignment.score_links(digests, alignment.vocabulary_size(model))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -29,8 +29,8 @@ LEAST_COUNT = 2
 # A word's form is this many times as frequent as the word.
 TIMES_AS_FREQUENT = 10
 # Words that a task indexes, about, and the size from which a group of words with the same half is split.
-INDEXED_AT_ONCE = 100_000
-SPLIT_ABOVE = 20_000
+INDEXED_AT_ONCE = 50_000
+SPLIT_ABOVE = 10_000
 
 
 def count_words(documents: DataFrame, text: str = "text") -> DataFrame:

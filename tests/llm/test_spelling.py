@@ -43,7 +43,7 @@ def made_up_words():
     return counts
 
 
-@pytest.mark.parametrize("split_above", [20_000, 15])
+@pytest.mark.parametrize("split_above", [10_000, 15])
 def test_variants_equal_a_search_of_all_pairs(spark, monkeypatch, split_above):
     # Small groups are never split, so the second run takes the way of hot groups for most words.
     monkeypatch.setattr(spelling, "SPLIT_ABOVE", split_above)
