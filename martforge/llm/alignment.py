@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martforge.llm.batches import text_slices
+from martforge.llm.batches import slices, text_slices
 from martforge.llm.token_fragments import EDGE, Aligner, Fragment, windows
 from martforge.session import stored
 
@@ -92,7 +92,7 @@ def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: bytes,
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_vocabulary, piece_model)
-        for batch in text_slices(batches, "text", 2_000_000):
+        for batch in text_slices(batches, "text", 500_000):
             yield align_short(aligner, batch["id"], batch["text"].to_pylist())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +157,7 @@ def pair_counts(aligned: DataFrame, pieces: int) -> DataFrame:
     """(pair, n, best): how many links of all documents each pair has, and whether its B id has no more frequent one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in summed(flat(batch["pairs"]), flat(batch["pair_links"]))], names=["pair", "n"])
 
     counts = aligned.select("pairs", "pair_links").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -182,7 +182,7 @@ def score_links(aligned: DataFrame, pieces: int) -> DataFrame:
     known, known_n, known_best = (frequent[c].to_numpy() for c in ("pair", "n", "best"))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             pairs, links = flat(batch["pairs"]), flat(batch["pair_links"])
             rows = np.repeat(np.arange(batch.num_rows), batch["pairs"].value_lengths().to_numpy())
             at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
