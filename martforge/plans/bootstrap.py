@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from martforge.plans.loader import DIM_SCHEMAS, FACT_SCHEMA
+from martforge.plans.facts import FACT_SCHEMA
+from martforge.plans.versions import DIMENSIONS
 
 STAGING_SCHEMAS = {
     "sales": "salesid bigint, salespersonid bigint, customerid bigint, productid bigint, quantity int, "
@@ -30,7 +31,7 @@ def bootstrap_mart(spark: SparkSession, staging_root: str, mart_root: str, reset
     """
     made = []
     tables = {f"{staging_root}/{t}": s for t, s in STAGING_SCHEMAS.items()}
-    tables.update({f"{mart_root}/{t}": s for t, s in DIM_SCHEMAS.items()})
+    tables.update({f"{mart_root}/{t}/versions": dim.stored.add("batch_date", "date") for t, dim in DIMENSIONS.items()})
     tables[f"{mart_root}/fact_sales"] = FACT_SCHEMA
     for path, schema in tables.items():
         if not reset:

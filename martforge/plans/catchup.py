@@ -12,27 +12,26 @@ after the last logged batch W:
 * facts: each sale id's first passing delivery after W, unless already
   loaded, bound to the versions in force right after its batch.
 
-Every batch still gets its own dimension snapshot (rows in force as of that
-batch) and its own fact partition, all written before any of the batches is
-logged; the result equals loading the batches one after another.
+The versions that the batches open and replace are stored once each
+(:mod:`martforge.plans.versions`), and every batch gets its own fact partition,
+all before any of the batches is logged; the result equals loading the batches
+one after another.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.compare import differs
-from martforge.operators.checks import union_all
+from martforge.operators.checks import check_references, check_unique, union_all
 from martforge.operators.keys import assign_dense_keys
-from martforge.operators.scd import CLOSE_DAY_BEFORE, CLOSE_ON_BATCH, OPEN_END, end_of
 from martforge.plans import facts, prepare
-from martforge.plans.history import DIM_CUSTOMER_COLUMNS, DIM_EMPLOYEE_COLUMNS, DIM_PRODUCT_COLUMNS
 from martforge.plans.audits import domain_report
 from martforge.plans.retail import Sources
+from martforge.plans.versions import DIMENSIONS, Dimension, publish, publish_versions, read_or_empty, with_interval
 from martforge.session import stored
 
 
@@ -67,88 +66,29 @@ def scd2_continue_versions(
     return kept.withColumn("_next_start", F.lead("batchid").over(by_key))
 
 
-def scd2_continue_keys(
-    versions: DataFrame,
-    state: DataFrame,
-    key: str,
-    sk: str,
-    tracked: list[str],
-    close: str,
-    top_key: int,
-) -> DataFrame:
-    """Dimension rows from :func:`scd2_continue_versions` output: new versions take
-    keys after ``top_key`` in (start, key) order; versions closed before the
-    pending batches come from ``state`` unchanged.  Keeps ``_next_start`` so
-    snapshots as of any batch can be cut."""
-    fresh = assign_dense_keys(
-        versions.where(~F.col("_seed")).drop(sk), ["batchid", key], sk, offset=top_key
-    )
-    seeds = versions.where(F.col("_seed"))
-    both = seeds.unionByName(fresh.select(*seeds.columns))
-    new_rows = both.select(
-        F.col(sk), F.col(key), *[F.col(t) for t in tracked],
-        F.col("batchid").alias("start_date"),
-        F.coalesce(end_of(F.col("_next_start"), close), F.lit(OPEN_END)).alias("end_date"),
-        F.col("_next_start").isNull().alias("is_current"),
-        F.col("_next_start"),
-    )
-    # Versions closed before W were replaced before every pending batch; their
-    # own start stands in for the replacement date, which only has to precede
-    # the batches when snapshots are cut.
-    closed_before = state.where(~F.col("is_current")).withColumn("_next_start", F.col("start_date"))
-    return closed_before.select(*new_rows.columns).unionByName(new_rows)
+def scd2_continue_keys(versions: DataFrame, dim: Dimension, top_key: int) -> DataFrame:
+    """The rows of :func:`scd2_continue_versions` as versions to store: new ones take
+    keys after ``top_key`` in (start, key) order."""
+    fresh = assign_dense_keys(versions.where("not _seed").drop(dim.sk), ["batchid", dim.key], dim.sk, offset=top_key)
+    both = versions.where("_seed").unionByName(fresh.select(*versions.columns))
+    return both.withColumnsRenamed({"batchid": dim.start, "_next_start": "replaced_on"}).select(*dim.stored.names, "replaced_on")
 
 
-def scd2_snapshots(versions: DataFrame, batches: list[dt.date], close: str) -> DataFrame:
-    """Each batch's snapshot of a type 2 dimension from :func:`scd2_continue` output.
-
-    A version belongs to every batch on or after its start; as of a batch
-    before its replacement it is still open.  Rows are copied once per batch
-    in which they exist, which is the size of the snapshots themselves.
-    """
-    arr = F.array(*[F.lit(b) for b in batches])
-    exploded = versions.withColumn(
-        "batch_date", F.explode(F.filter(arr, lambda b: b >= F.col("start_date")))
-    )
-    replaced = F.col("_next_start").isNotNull() & (F.col("_next_start") <= F.col("batch_date"))
-    return exploded.withColumn(
-        "end_date", F.when(replaced, F.col("end_date")).otherwise(F.lit(OPEN_END))
-    ).withColumn("is_current", ~replaced).drop("_next_start")
-
-
-def product_validity_continue(
-    state: DataFrame, deliveries: DataFrame, top_key: int
-) -> DataFrame:
-    """Product rows with validity ranges after applying ``deliveries`` (batches after W) to ``state``.
+def product_versions_continue(state: DataFrame, deliveries: DataFrame, top_key: int) -> DataFrame:
+    """Product rows after applying ``deliveries`` (batches after W) to ``state``, each until its ``replaced_on``.
 
-    Output: dimension columns plus ``valid_from`` and ``valid_until`` (NULL = open).
     Products new to the dimension get keys in (first batch, product id) order.
     """
-    cols = ["product_id", "product_name", "product_price", "category_id", "category_name", "modify_datetime"]
     first_new = deliveries.groupBy("product_id").agg(F.min("batchid").alias("first_after"))
-    stored = state.join(first_new, "product_id", "left").select(
-        "sk_product", *cols, F.col("insert_date").alias("valid_from"), F.col("first_after").alias("valid_until"),
-    )
+    stored = state.join(first_new, "product_id", "left").withColumnRenamed("first_after", "replaced_on")
     known = state.select("product_id", "sk_product")
     unknown = first_new.join(known, "product_id", "left_anti")
     new_keys = assign_dense_keys(unknown, ["first_after", "product_id"], "sk_product", offset=top_key)
     all_keys = known.unionByName(new_keys.select("product_id", "sk_product"))
-    delivered = deliveries.join(all_keys, "product_id").select(
-        "sk_product", *cols, F.col("batchid").alias("valid_from"), F.col("valid_until"),
-    )
-    return stored.unionByName(delivered)
-
-
-def product_snapshots(validity: DataFrame, batches: list[dt.date]) -> DataFrame:
-    """Each batch's type 1 product dimension: the row of each product in force at the batch."""
-    arr = F.array(*[F.lit(b) for b in batches])
-    in_force = F.filter(
-        arr,
-        lambda b: (F.col("valid_from") <= b) & (F.col("valid_until").isNull() | (b < F.col("valid_until"))),
+    delivered = deliveries.join(all_keys, "product_id").withColumnsRenamed(
+        {"batchid": "insert_date", "valid_until": "replaced_on"}
     )
-    return validity.withColumn("batch_date", F.explode(in_force)).withColumn(
-        "insert_date", F.col("valid_from")
-    ).select(*DIM_PRODUCT_COLUMNS, "batch_date")
+    return stored.unionByName(delivered.select(*stored.columns))
 
 
 def _restrict(sources: Sources, after: dt.date, upto: dt.date) -> Sources:
@@ -168,55 +108,52 @@ DIMENSION_TABLES = {
 
 
 def continue_dimension(name: str, src: Sources, state: DataFrame, top_key: int) -> DataFrame:
-    """The rows of dimension ``name`` after applying every batch of ``src`` to ``state``,
-    with the columns that :func:`dimension_snapshots` needs."""
+    """The versions of dimension ``name`` in force in ``state`` and those that the batches of ``src``
+    open after it, each with the batch that replaced it (``replaced_on``)."""
+    dim = DIMENSIONS[name]
     if name == "dim_product":
         by_product = Window.partitionBy("product_id").orderBy("batchid")
         deliveries = prepare.prepared_products(src).withColumn("valid_until", F.lead("batchid").over(by_product))
-        return product_validity_continue(state, deliveries, top_key)
+        return product_versions_continue(state, deliveries, top_key)
     if name == "dim_customer":
-        rows, tracked, close = prepare.prepared_customers(src), prepare.CUSTOMER_TRACKED, CLOSE_ON_BATCH
+        rows, tracked = prepare.prepared_customers(src), prepare.CUSTOMER_TRACKED
     else:
-        rows, tracked, close = prepare.prepared_employees(src), prepare.EMPLOYEE_TRACKED, CLOSE_DAY_BEFORE
-    key, sk = name.replace("dim_", "") + "_id", name.replace("dim_", "sk_")
+        rows, tracked = prepare.prepared_employees(src), prepare.EMPLOYEE_TRACKED
     # Written once, so that numbering the new versions doesn't prepare the rows again.
-    versions = stored(scd2_continue_versions(state, rows, key, sk, tracked), name)
-    return scd2_continue_keys(versions, state, key, sk, tracked, close, top_key)
+    versions = stored(scd2_continue_versions(state, rows, dim.key, dim.sk, tracked), name)
+    return scd2_continue_keys(versions, dim, top_key)
 
 
-def dimension_snapshots(name: str, rows: DataFrame, batches: list[dt.date]) -> DataFrame:
-    """Dimension ``name`` as of each of ``batches`` (``batch_date``)."""
-    if name == "dim_product":
-        return product_snapshots(rows, batches)
-    if name == "dim_customer":
-        return scd2_snapshots(rows, batches, CLOSE_ON_BATCH).select(*DIM_CUSTOMER_COLUMNS, "batch_date")
-    return scd2_snapshots(rows, batches, CLOSE_DAY_BEFORE).select(*DIM_EMPLOYEE_COLUMNS, "batch_date")
-
+class IntegrityError(RuntimeError):
+    """A loaded batch broke a key or reference rule; it was not logged."""
 
-def empty_partition(table: DataFrame, path: str, part: str, date: dt.date) -> None:
-    """Replace one partition of the ``table`` stored under ``path`` by one without rows."""
-    table.drop(part).limit(0).write.mode("overwrite").parquet(f"{path}/{part}={date}")
 
+def raise_on_problems(rows: dict[str, DataFrame], added: DataFrame, keys: dict[str, int], after: dt.date) -> None:
+    """Fail the load when a new key repeats or a new fact names a missing dimension row.
 
-def empty_after(spark: SparkSession, path: str, part: str, after: dt.date, inclusive: bool = False) -> None:
-    """Empty the partitions later than ``after`` (or from it on) of the table under ``path``, if there is one."""
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return
-    later = F.col(part) >= F.lit(after) if inclusive else F.col(part) > F.lit(after)
-    for row in table.where(later).select(part).distinct().collect():
-        empty_partition(table, path, part, row[0])
-
-
-def publish(df: DataFrame, path: str, part: str, after: dt.date) -> None:
-    """Write ``df`` as one partition per batch under ``path``.
-
-    Partitions later than ``after`` are leftovers of a load that stopped
-    before logging its batches, or of batches taken back; they are emptied first.
+    The log records the largest key after each batch (``keys``), so keys are
+    unique for good if the new ones are among themselves and all larger.
+    Only new rows and versions in force are read, never a whole dimension.
     """
-    empty_after(df.sparkSession, path, part, after)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+    problems = [check_unique(added, "fact_sales", "sales_id").select(F.col("table_name").alias("what"), "value")]
+    for name, versions in rows.items():
+        dim = DIMENSIONS[name]
+        new = versions.where(F.col(dim.start) > F.lit(after))
+        if name == "dim_product":
+            # A product keeps its key in every version, and no two products share one.
+            held = versions.groupBy("product_id").agg(F.min(dim.sk).alias(dim.sk), F.max(dim.sk).alias("_top"))
+            problems.append(held.where(f"{dim.sk} <> _top").select(F.lit("product_id").alias("what"), F.col("product_id").cast("string").alias("value")))
+            new = held
+        else:
+            low = new.where(F.col(dim.sk) <= keys[dim.sk])
+            problems.append(low.select(F.lit(dim.sk).alias("what"), F.col(dim.sk).cast("string").alias("value")))
+        problems.append(check_unique(new, name, dim.sk).select(F.col("table_name").alias("what"), "value"))
+        problems.append(
+            check_references(added, dim.sk, versions, dim.sk).select(F.col("key_name").alias("what"), F.col("value").cast("string"))
+        )
+    found = union_all(problems).limit(5).collect()
+    if found:
+        raise IntegrityError(f"batches after {after} break key rules: {found}")
 
 
 def load_range(
@@ -228,37 +165,38 @@ def load_range(
     keys: dict[str, int],
     after: dt.date,
     batches: list[dt.date],
-) -> dict[str, int]:
+) -> dict[dt.date, dict[str, int]]:
     """Apply ``batches`` (all pending batches after ``after``, ascending) to ``state``.
 
-    Writes every batch's dimension snapshots, fact partition and domain
-    report; returns the largest surrogate keys after each batch, for the log.
+    Writes the dimension versions that the batches open, every batch's fact
+    partition and domain report, and checks the new rows' keys; returns the
+    largest surrogate keys after each batch, for the log.
     """
     upto = batches[-1]
     src = _restrict(sources, after, upto)
     rows = {}
-    for name in DIMENSION_TABLES:
-        rows[name] = stored(continue_dimension(name, src, state[name], keys[name.replace("dim_", "sk_")]), name)
-        publish(dimension_snapshots(name, rows[name], batches), f"{mart}/{name}", "batch_date", after)
-    customers, employees, validity = rows["dim_customer"], rows["dim_employee"], rows["dim_product"]
+    for name, dim in DIMENSIONS.items():
+        rows[name] = stored(continue_dimension(name, src, state[name], keys[dim.sk]), name)
+        publish_versions(dim, rows[name], f"{mart}/{name}", after)
+    customers, employees = (with_interval(DIMENSIONS[n], rows[n]) for n in ("dim_customer", "dim_employee"))
+    products = rows["dim_product"].withColumnsRenamed({"insert_date": "valid_from", "replaced_on": "valid_until"})
 
     first = facts.first_deliveries(src).join(
         loaded_ids.select(F.col("sales_id").alias("salesid")), "salesid", "left_anti"
     )
-    bound = facts.bind_sales(first, customers, employees, validity)
+    bound = facts.bind_sales(first, customers, employees, products)
     publish(bound.select(*facts.FACT_COLUMNS), f"{mart}/fact_sales", "insert_date", after)
 
     report = domain_report(sources.where_batch((F.col("batchid") > F.lit(after)) & (F.col("batchid") <= F.lit(upto))))
     publish(report.withColumnRenamed("batchid", "batch_date"), f"{mart}/domain_report", "batch_date", after)
 
+    written = read_or_empty(spark, f"{mart}/fact_sales", facts.FACT_SCHEMA)
+    raise_on_problems(rows, written.where(F.col("insert_date") > F.lit(after)), keys, after)
+
     # Largest key opened in each batch (at most one row per batch), then a running maximum.
     per_batch = union_all([
-        frame.groupBy(F.col(start).alias("b")).agg(F.lit(name).alias("k"), F.max(name).alias("m"))
-        for name, frame, start in (
-            ("sk_customer", customers, "start_date"),
-            ("sk_employee", employees, "start_date"),
-            ("sk_product", validity, "valid_from"),
-        )
+        rows[name].groupBy(F.col(dim.start).alias("b")).agg(F.lit(dim.sk).alias("k"), F.max(dim.sk).alias("m"))
+        for name, dim in DIMENSIONS.items()
     ]).collect()
     opened = {(r["k"], r["b"]): int(r["m"]) for r in per_batch}
     out = {}

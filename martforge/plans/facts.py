@@ -21,6 +21,11 @@ from martforge.operators.dedup import first_per_key
 from martforge.plans.prepare import SALE_ORDER, typed_sales
 from martforge.plans.retail import Sources
 
+FACT_SCHEMA = (
+    "sk_date int, sk_customer bigint, sk_employee bigint, sk_product bigint, sales_id bigint, "
+    "transaction_no string, quantity decimal(18,2), discount decimal(6,2), total_price decimal(18,2), "
+    "insert_date date"
+)
 FACT_COLUMNS = [
     "sk_date", "sk_customer", "sk_employee", "sk_product", "sales_id", "transaction_no",
     "quantity", "discount", "total_price", "insert_date",

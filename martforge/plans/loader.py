@@ -2,8 +2,8 @@
 
 Layout under the mart folder:
 
-* ``dim_product/batch_date=B``, ``dim_customer/batch_date=B``,
-  ``dim_employee/batch_date=B`` - the whole dimension after batch B;
+* ``dim_product``, ``dim_customer``, ``dim_employee`` - the versions that each
+  batch opened and replaced (see :mod:`martforge.plans.versions`);
 * ``fact_sales/insert_date=B`` - the facts batch B added;
 * ``domain_report/batch_date=B`` - rule violations of B's staged rows;
 * ``batch_log/batch_date=B`` - written last, once everything else is;
@@ -24,55 +24,27 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.operators.checks import check_references, check_unique, union_all
-from martforge.operators.dedup import one_per_key
-from martforge.operators.scd import CLOSE_DAY_BEFORE, CLOSE_ON_BATCH, scd1_upsert, scd2_apply
-from martforge.plans import facts, prepare
-from martforge.plans.history import DIM_CUSTOMER_COLUMNS, DIM_EMPLOYEE_COLUMNS, DIM_PRODUCT_COLUMNS
-from martforge.plans.audits import domain_report
+from martforge.plans import catchup, facts
 from martforge.plans.retail import Sources, batch_dates
+from martforge.plans.versions import (
+    DIMENSIONS, empty_after, empty_partition, merge_versions, publish_versions, read_dimension, read_or_empty,
+)
 from martforge.session import stored
 
 log = logging.getLogger(__name__)
 
 FLOOR = dt.date(1900, 1, 1)
 
-DIM_SCHEMAS = {
-    "dim_product": "sk_product bigint, product_id bigint, product_name string, product_price decimal(18,2), "
-    "category_id bigint, category_name string, modify_datetime timestamp_ntz, insert_date date",
-    "dim_customer": "sk_customer bigint, customer_id bigint, customer_first_name string, "
-    "customer_middle_initial_name string, customer_last_name string, customer_address string, "
-    "customer_city_id bigint, customer_city_name string, customer_zipcode string, customer_country_id bigint, "
-    "customer_country_name string, customer_country_code string, start_date date, end_date date, "
-    "is_current boolean",
-    "dim_employee": "sk_employee bigint, employee_id bigint, employee_first_name string, "
-    "employee_middle_initial string, employee_last_name string, employee_birth_date date, "
-    "employee_gender string, employee_city_id bigint, employee_city_name string, employee_country_id bigint, "
-    "employee_country_code string, employee_country_name string, employee_hire_date timestamp_ntz, "
-    "start_date date, end_date date, is_current boolean",
-}
-FACT_SCHEMA = (
-    "sk_date int, sk_customer bigint, sk_employee bigint, sk_product bigint, sales_id bigint, "
-    "transaction_no string, quantity decimal(18,2), discount decimal(6,2), total_price decimal(18,2), "
-    "insert_date date"
-)
-
 
 class NoPendingBatch(RuntimeError):
     """No staged batch is newer than the last loaded one."""
 
 
-class IntegrityError(RuntimeError):
-    """A loaded batch broke a key or reference rule; it was not logged."""
-
-
-def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
-        if schema is None:
-            return None
-        return spark.createDataFrame([], schema)
+        return None
 
 
 def watermark(spark: SparkSession, mart: str, override: dt.date | None = None) -> dt.date:
@@ -101,26 +73,13 @@ def next_staged_batch(sources: Sources, after: dt.date) -> dt.date:
 
 
 def state_as_of(spark: SparkSession, mart: str, batch: dt.date) -> dict[str, DataFrame]:
-    """The three dimensions as stored after ``batch`` (empty before the first batch)."""
-    out = {}
-    for name, schema in DIM_SCHEMAS.items():
-        out[name] = spark.createDataFrame([], schema)
-        if batch != FLOOR:
-            # A dimension still empty after a batch has no rows to write, so a
-            # set-based load leaves no snapshot folder for it.
-            try:
-                out[name] = spark.read.schema(schema).parquet(f"{mart}/{name}/batch_date={batch}")
-            except AnalysisException:
-                pass
-    return out
+    """The three dimensions as they stood after ``batch`` (empty before the first batch)."""
+    return {name: read_dimension(spark, dim, f"{mart}/{name}", batch) for name, dim in DIMENSIONS.items()}
 
 
 def facts_as_of(spark: SparkSession, mart: str, batch: dt.date) -> DataFrame:
     """Facts of every batch up to ``batch`` (partition-pruned; later partitions are ignored)."""
-    fact = _read(spark, f"{mart}/fact_sales")
-    if fact is None:
-        return spark.createDataFrame([], FACT_SCHEMA)
-    return fact.where(F.col("insert_date") <= F.lit(batch)).select(*facts.FACT_COLUMNS)
+    return read_or_empty(spark, f"{mart}/fact_sales", facts.FACT_SCHEMA).where(F.col("insert_date") <= F.lit(batch))
 
 
 def without_skipped(spark: SparkSession, sources: Sources, mart: str) -> Sources:
@@ -134,100 +93,27 @@ def without_skipped(spark: SparkSession, sources: Sources, mart: str) -> Sources
     return sources
 
 
-def _batch_sources(sources: Sources, batch: dt.date) -> Sources:
-    """The feeds of one batch; categories keep earlier batches for carry-forward."""
-    b = F.lit(batch)
-    one = sources.where_batch(F.col("batchid") == b)
-    one.categories = sources.categories.where(F.col("batchid") <= b)
-    return one
-
-
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-KEY_COLUMNS = {"dim_product": "sk_product", "dim_customer": "sk_customer", "dim_employee": "sk_employee"}
-
-
 def top_keys(spark: SparkSession, mart: str, after: dt.date) -> dict[str, int]:
     """Largest surrogate key of each dimension as logged with batch ``after``."""
     if after == FLOOR:
-        return {k: 0 for k in KEY_COLUMNS.values()}
+        return {dim.sk: 0 for dim in DIMENSIONS.values()}
     row = spark.read.parquet(f"{mart}/batch_log/batch_date={after}").first()
-    return {k: int(row[k]) for k in KEY_COLUMNS.values()}
+    return {dim.sk: int(row[dim.sk]) for dim in DIMENSIONS.values()}
 
 
-def load_batch(
-    spark: SparkSession,
-    sources: Sources,
-    mart: str,
-    batch: dt.date,
-    after: dt.date,
-    keys: dict[str, int] | None = None,
-) -> DataFrame:
-    """Apply ``batch`` to the mart as stored after ``after`` and return the facts it adds.
+def load_batches(spark: SparkSession, sources: Sources, mart: str, after: dt.date, batches: list[dt.date]) -> DataFrame:
+    """Apply ``batches`` to the mart as stored after ``after`` and return the facts they add.
 
     Dimensions first (product type 1, customer and employee type 2), then
-    facts, then the domain report and integrity checks, then the log entry,
-    which also records the largest surrogate keys for the next batch.
-    ``keys`` may pass those largest keys in when the caller already knows them.
+    facts, then the domain report and integrity checks, then the log entries,
+    oldest first, which also record the largest surrogate keys.
     """
-    keys = dict(keys) if keys is not None else top_keys(spark, mart, after)
-    state = state_as_of(spark, mart, after)
-    src = _batch_sources(sources, batch)
-    b = F.lit(batch)
-
-    incoming_products = prepare.prepared_products(src).drop("batchid").withColumn("insert_date", b)
-    dim_product = _write(
-        scd1_upsert(
-            state["dim_product"], incoming_products, "product_id", "sk_product", keys["sk_product"]
-        ).select(*DIM_PRODUCT_COLUMNS),
-        f"{mart}/dim_product/batch_date={batch}",
-    )
-    incoming_customers = prepare.prepared_customers(src).drop("batchid")
-    dim_customer = _write(
-        scd2_apply(
-            state["dim_customer"], incoming_customers, "customer_id", "sk_customer",
-            prepare.CUSTOMER_TRACKED, batch, CLOSE_ON_BATCH, top_key=keys["sk_customer"],
-        ).select(*DIM_CUSTOMER_COLUMNS),
-        f"{mart}/dim_customer/batch_date={batch}",
-    )
-    incoming_employees = prepare.prepared_employees(src).drop("batchid")
-    dim_employee = _write(
-        scd2_apply(
-            state["dim_employee"], incoming_employees, "employee_id", "sk_employee",
-            prepare.EMPLOYEE_TRACKED, batch, CLOSE_DAY_BEFORE, new_when="no_version",
-            top_key=keys["sk_employee"],
-        ).select(*DIM_EMPLOYEE_COLUMNS),
-        f"{mart}/dim_employee/batch_date={batch}",
-    )
-
-    sales = one_per_key(prepare.typed_sales(src).where(F.col("salesid").isNotNull()), ["salesid"], prepare.SALE_ORDER)
-    loaded = facts_as_of(spark, mart, after).select(F.col("sales_id").alias("salesid"))
-    unseen = sales.join(loaded, "salesid", "left_anti")
-    products = dim_product.select(
-        "product_id", "sk_product", "product_price", F.col("insert_date").alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_until"),
-    )
-    added = facts.bind_sales(unseen, dim_customer, dim_employee, products).drop("insert_date")
-    added.write.mode("overwrite").parquet(f"{mart}/fact_sales/insert_date={batch}")
-    added = spark.read.parquet(f"{mart}/fact_sales/insert_date={batch}").withColumn("insert_date", b)
-
-    report = domain_report(sources.where_batch(F.col("batchid") == b)).drop("batchid")
-    report.write.mode("overwrite").parquet(f"{mart}/domain_report/batch_date={batch}")
-
-    dims = {"sk_product": dim_product, "sk_customer": dim_customer, "sk_employee": dim_employee}
-    tops = union_all(
-        [d.agg(F.lit(k).alias("k"), F.max(k).alias("top")) for k, d in dims.items()]
-    ).collect()
-    keys = {r["k"]: int(r["top"] or 0) for r in tops}
-
-    _raise_on_problems(dim_product, dim_customer, dim_employee, added, batch)
-
-    _log_batch(spark, mart, batch, keys)
-    log.info("loaded batch %s", batch)
-    return added.select(*facts.FACT_COLUMNS), keys
+    state, loaded, keys = state_as_of(spark, mart, after), facts_as_of(spark, mart, after), top_keys(spark, mart, after)
+    tops = catchup.load_range(spark, sources, mart, state, loaded, keys, after, batches)
+    for batch in batches:
+        _log_batch(spark, mart, batch, tops[batch])
+        log.info("loaded batch %s", batch)
+    return facts_as_of(spark, mart, batches[-1]).where(F.col("insert_date") > F.lit(after))
 
 
 def _log_batch(spark: SparkSession, mart: str, batch: dt.date, keys: dict[str, int]) -> None:
@@ -238,31 +124,12 @@ def _log_batch(spark: SparkSession, mart: str, batch: dt.date, keys: dict[str, i
     ).coalesce(1).write.mode("overwrite").parquet(f"{mart}/batch_log/batch_date={batch}")
 
 
-def _raise_on_problems(dim_product, dim_customer, dim_employee, added, batch) -> None:
-    """Fail the load when a key repeats or a new fact names a missing dimension row."""
-    problems = union_all([
-        check_unique(dim_product, "dim_product", "sk_product").select(F.col("table_name").alias("what"), "value"),
-        check_unique(dim_product, "dim_product", "product_id").select(F.col("table_name").alias("what"), "value"),
-        check_unique(dim_customer, "dim_customer", "sk_customer").select(F.col("table_name").alias("what"), "value"),
-        check_unique(dim_employee, "dim_employee", "sk_employee").select(F.col("table_name").alias("what"), "value"),
-        check_unique(added, "fact_sales", "sales_id").select(F.col("table_name").alias("what"), "value"),
-        check_references(added, "sk_customer", dim_customer, "sk_customer")
-        .select(F.col("key_name").alias("what"), F.col("value").cast("string")),
-        check_references(added, "sk_employee", dim_employee, "sk_employee")
-        .select(F.col("key_name").alias("what"), F.col("value").cast("string")),
-        check_references(added, "sk_product", dim_product, "sk_product")
-        .select(F.col("key_name").alias("what"), F.col("value").cast("string")),
-    ]).limit(5).collect()
-    if problems:
-        raise IntegrityError(f"batch {batch} breaks key rules: {problems}")
-
-
 def load_next_batch(spark: SparkSession, sources: Sources, mart: str) -> DataFrame:
     """Load the earliest staged batch after the last logged one; fails when none is pending."""
     after = watermark(spark, mart)
     sources = without_skipped(spark, sources, mart)
     batch = next_staged_batch(sources, after)
-    return load_batch(spark, sources, mart, batch, after)[0]
+    return load_batches(spark, sources, mart, after, [batch])
 
 
 def retry_batch_load(spark: SparkSession, sources: Sources, mart: str, batch: dt.date) -> DataFrame:
@@ -277,7 +144,7 @@ def retry_batch_load(spark: SparkSession, sources: Sources, mart: str, batch: dt
     expected = next_staged_batch(sources, after)
     if batch != expected:
         raise ValueError(f"batch {batch} is not the next pending batch ({expected})")
-    return load_batch(spark, sources, mart, batch, after)[0]
+    return load_batches(spark, sources, mart, after, [batch])
 
 
 def load_pending_batches(
@@ -286,30 +153,18 @@ def load_pending_batches(
     """Load every staged batch after the last logged one, in date order; return the batches loaded.
 
     All pending batches are applied in one set-based pass (see
-    :mod:`martforge.plans.catchup`), which writes each batch's dimension
-    snapshots and fact partition exactly as loading them one by one would.
-    The integrity checks run next, and only then are the batches logged one
-    by one, oldest first, so a stopped run resumes at the first unlogged batch.
+    :mod:`martforge.plans.catchup`), which leaves the mart exactly as loading
+    them one by one would.  They are logged one by one, oldest first, so a
+    stopped run resumes at the first unlogged batch.
     Stops quietly when nothing is pending.  With ``upto``, batches after it
     stay pending.
     """
-    from martforge.plans import catchup
-
     after = watermark(spark, mart)
     sources = without_skipped(spark, sources, mart)
     batches = [b for b in pending_batches(sources, after) if upto is None or b <= upto]
     if not batches:
         return []
-    state = state_as_of(spark, mart, after)
-    loaded = facts_as_of(spark, mart, after)
-    keys = top_keys(spark, mart, after)
-    tops = catchup.load_range(spark, sources, mart, state, loaded, keys, after, batches)
-    last = batches[-1]
-    dims = state_as_of(spark, mart, last)
-    added = facts_as_of(spark, mart, last).where(F.col("insert_date") > F.lit(after))
-    _raise_on_problems(dims["dim_product"], dims["dim_customer"], dims["dim_employee"], added, last)
-    for batch in batches:
-        _log_batch(spark, mart, batch, tops[batch])
+    load_batches(spark, sources, mart, after, batches)
     return batches
 
 
@@ -332,39 +187,47 @@ def load_batches_after(spark: SparkSession, sources: Sources, mart: str, start:
 def rollback_to_batch(spark: SparkSession, mart: str, batch: dt.date) -> list[dt.date]:
     """Take the mart back to its state right after ``batch``; return the batches taken back, latest first.
 
-    Every batch left its own dimension snapshots, so taking later batches off
-    the log restores the dimensions.  They leave it latest first, and their
+    Dimensions are read as of the last logged batch, so taking later batches
+    off the log restores them.  They leave it latest first, and their
     facts only afterwards: a rollback that stops midway leaves a mart as of
     some batch in between, and running it again finishes the job.  Refuses a
     date that isn't logged.
     """
-    from martforge.plans import catchup
-
     logged = _read(spark, f"{mart}/batch_log")
     dates = sorted((r[0] for r in logged.select("batch_date").collect()), reverse=True) if logged is not None else []
     if batch not in dates:
         raise ValueError(f"{batch} is not a loaded batch")
     later = [d for d in dates if d > batch]
     for date in later:
-        catchup.empty_partition(logged, f"{mart}/batch_log", "batch_date", date)
-    catchup.empty_after(spark, f"{mart}/skipped", "after", batch, inclusive=True)
-    catchup.empty_after(spark, f"{mart}/fact_sales", "insert_date", batch)
+        empty_partition(logged, f"{mart}/batch_log", "batch_date", date)
+    empty_after(spark, f"{mart}/skipped", "after", batch, inclusive=True)
+    empty_after(spark, f"{mart}/fact_sales", "insert_date", batch)
     return later
 
 
+def merge_dimensions(spark: SparkSession, mart: str) -> None:
+    """Store the dimensions' versions of all loaded batches together.
+
+    Readers then join only what later batches changed; what they see stays
+    the same.  Worth running after many small batches, while no load runs.
+    """
+    batch = watermark(spark, mart)
+    if batch != FLOOR:
+        for name, dim in DIMENSIONS.items():
+            merge_versions(spark, dim, f"{mart}/{name}", batch)
+
+
 def load_dimension(spark: SparkSession, sources: Sources, mart: str, name: str) -> list[dt.date]:
     """Load every batch into dimension ``name`` of an empty mart, reading only the feeds it needs.
 
-    Writes the dimension's snapshot per batch and returns the batches.
+    Returns the batches.
     """
-    from martforge.plans import catchup
-
     dates = batch_dates(sources, catchup.DIMENSION_TABLES[name]).orderBy("batchid").collect()
     batches = [r[0] for r in dates]
     if batches:
-        empty = spark.createDataFrame([], DIM_SCHEMAS[name])
-        rows = stored(catchup.continue_dimension(name, sources, empty, 0), name)
-        catchup.publish(catchup.dimension_snapshots(name, rows, batches), f"{mart}/{name}", "batch_date", FLOOR)
+        dim = DIMENSIONS[name]
+        rows = stored(catchup.continue_dimension(name, sources, spark.createDataFrame([], dim.schema), 0), name)
+        publish_versions(dim, rows, f"{mart}/{name}", FLOOR)
     return batches
 
 

@@ -4,6 +4,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from martforge.plans.facts import FACT_SCHEMA
 from martforge.sources import delimited
 from martforge.sources.archives import archive_extract, safe_member
 from martforge.sources.delimited import csv_scan, header_layout_check
@@ -218,7 +219,7 @@ def test_a_batch_without_sales_is_logged_and_leftovers_vanish(spark, scratch):
     members = _members(spark, [("20240102/20240102.products.csv", "ProductID;Price\n100;5")])
     records = delimited.csv_scan(members).withColumn("batchid", F.lit("2024-01-02").cast("date"))
     # Facts that a stopped load left behind for the same batch.
-    left = spark.createDataFrame([], loader.FACT_SCHEMA).drop("insert_date")
+    left = spark.createDataFrame([], FACT_SCHEMA).drop("insert_date")
     left = left.unionByName(spark.range(1).select(*[F.lit(None).cast(t).alias(c) for c, t in left.dtypes]))
     left.write.parquet(f"{scratch}/mart/fact_sales/insert_date=2024-01-02")
     batches = loader.load_pending_batches(spark, staging.sources_from_records(records, FEEDS), f"{scratch}/mart")
