@@ -359,9 +359,8 @@ def load_watermark(spark: SparkSession, root: str, k: int = 60, override: dt.dat
     if override is not None:
         return spark.createDataFrame([(override,)], "watermark date")
     loaded_mart(spark, root)
-    log_rows = spark.read.parquet(f"{_loaded_mart_path(spark, root)}/batch_log").select("batch_date")
-    first_k = log_rows.orderBy("batch_date").limit(k)
-    return first_k.agg(F.coalesce(F.max("batch_date"), F.lit(loader.FLOOR)).alias("watermark"))
+    first_k = list(loader.loaded_batches(spark, _loaded_mart_path(spark, root)))[:k]
+    return spark.createDataFrame([(max(first_k, default=loader.FLOOR),)], "watermark date")
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ Layout under the mart folder:
   batch opened and replaced (see :mod:`martforge.plans.versions`);
 * ``fact_sales/insert_date=B`` - the facts batch B added;
 * ``domain_report/batch_date=B`` - rule violations of B's staged rows;
-* ``batch_log/batch_date=B`` - written last, once everything else is;
+* ``batch_log`` - one file per load, written last, and one per rollback;
 * ``skipped/after=A`` - that batches after A up to ``upto`` stay out for good.
 
 Parquet has no MERGE and a job must not overwrite the folder it reads, so
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from martforge.plans import catchup, facts
 from martforge.plans.retail import Sources, batch_dates
 from martforge.plans.versions import (
-    DIMENSIONS, empty_after, empty_partition, merge_versions, publish_versions, read_dimension, read_or_empty,
+    DIMENSIONS, empty_after, merge_versions, publish_versions, read_dimension, read_or_empty,
 )
 from martforge.session import stored
 
@@ -47,15 +47,35 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+LOG_SCHEMA = "entry int, taken_back boolean, batch_date date, sk_product bigint, sk_customer bigint, sk_employee bigint"
+
+
+def loaded_batches(spark: SparkSession, mart: str) -> dict[dt.date, dict[str, int]]:
+    """The loaded batches in date order, each with the largest surrogate keys after it.
+
+    The log has a row per batch, so it is small.  A rollback to a batch voids
+    the earlier entries of later batches.
+    """
+    out: dict[dt.date, dict[str, int]] = {}
+    rows = read_or_empty(spark, f"{mart}/batch_log", LOG_SCHEMA).collect()
+    for row in sorted(rows, key=lambda r: (r["entry"], r["batch_date"])):
+        if row["taken_back"]:
+            out = {batch: keys for batch, keys in out.items() if batch <= row["batch_date"]}
+        else:
+            out[row["batch_date"]] = {dim.sk: row[dim.sk] for dim in DIMENSIONS.values()}
+    return dict(sorted(out.items()))
+
+
+def _log(spark: SparkSession, mart: str, batches: dict[dt.date, dict[str, int]], taken_back: bool = False) -> None:
+    """Append one entry to the log, in a single file, so that it counts as a whole or not at all."""
+    last = read_or_empty(spark, f"{mart}/batch_log", LOG_SCHEMA).agg(F.max("entry")).first()[0] or 0
+    rows = [(last + 1, taken_back, b, *(keys.get(d.sk) for d in DIMENSIONS.values())) for b, keys in batches.items()]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{mart}/batch_log")
+
+
 def watermark(spark: SparkSession, mart: str, override: dt.date | None = None) -> dt.date:
-    """The last logged batch date, ``FLOOR`` for an empty mart; ``override`` wins if given."""
-    if override is not None:
-        return override
-    logged = _read(spark, f"{mart}/batch_log")
-    if logged is None:
-        return FLOOR
-    top = logged.agg(F.max("batch_date")).first()[0]
-    return top or FLOOR
+    """The last loaded batch date, ``FLOOR`` for an empty mart; ``override`` wins if given."""
+    return override or max(loaded_batches(spark, mart), default=FLOOR)
 
 
 def pending_batches(sources: Sources, after: dt.date) -> list[dt.date]:
@@ -93,37 +113,20 @@ def without_skipped(spark: SparkSession, sources: Sources, mart: str) -> Sources
     return sources
 
 
-def top_keys(spark: SparkSession, mart: str, after: dt.date) -> dict[str, int]:
-    """Largest surrogate key of each dimension as logged with batch ``after``."""
-    if after == FLOOR:
-        return {dim.sk: 0 for dim in DIMENSIONS.values()}
-    row = spark.read.parquet(f"{mart}/batch_log/batch_date={after}").first()
-    return {dim.sk: int(row[dim.sk]) for dim in DIMENSIONS.values()}
-
-
 def load_batches(spark: SparkSession, sources: Sources, mart: str, after: dt.date, batches: list[dt.date]) -> DataFrame:
     """Apply ``batches`` to the mart as stored after ``after`` and return the facts they add.
 
     Dimensions first (product type 1, customer and employee type 2), then
-    facts, then the domain report and integrity checks, then the log entries,
-    oldest first, which also record the largest surrogate keys.
+    facts, then the domain report and integrity checks, then the log entry,
+    which also records the largest surrogate keys after each batch.
     """
-    state, loaded, keys = state_as_of(spark, mart, after), facts_as_of(spark, mart, after), top_keys(spark, mart, after)
-    tops = catchup.load_range(spark, sources, mart, state, loaded, keys, after, batches)
-    for batch in batches:
-        _log_batch(spark, mart, batch, tops[batch])
-        log.info("loaded batch %s", batch)
+    state, loaded = state_as_of(spark, mart, after), facts_as_of(spark, mart, after)
+    keys = loaded_batches(spark, mart).get(after) or {dim.sk: 0 for dim in DIMENSIONS.values()}
+    _log(spark, mart, catchup.load_range(spark, sources, mart, state, loaded, keys, after, batches))
+    log.info("loaded batches %s to %s", batches[0], batches[-1])
     return facts_as_of(spark, mart, batches[-1]).where(F.col("insert_date") > F.lit(after))
 
 
-def _log_batch(spark: SparkSession, mart: str, batch: dt.date, keys: dict[str, int]) -> None:
-    """Record that ``batch`` is loaded, with the largest surrogate keys after it."""
-    spark.createDataFrame(
-        [(keys["sk_product"], keys["sk_customer"], keys["sk_employee"])],
-        "sk_product bigint, sk_customer bigint, sk_employee bigint",
-    ).coalesce(1).write.mode("overwrite").parquet(f"{mart}/batch_log/batch_date={batch}")
-
-
 def load_next_batch(spark: SparkSession, sources: Sources, mart: str) -> DataFrame:
     """Load the earliest staged batch after the last logged one; fails when none is pending."""
     after = watermark(spark, mart)
@@ -154,8 +157,8 @@ def load_pending_batches(
 
     All pending batches are applied in one set-based pass (see
     :mod:`martforge.plans.catchup`), which leaves the mart exactly as loading
-    them one by one would.  They are logged one by one, oldest first, so a
-    stopped run resumes at the first unlogged batch.
+    them one by one would.  They are logged together at the end, so a stopped
+    run starts again from the last logged batch.
     Stops quietly when nothing is pending.  With ``upto``, batches after it
     stay pending.
     """
@@ -187,19 +190,17 @@ def load_batches_after(spark: SparkSession, sources: Sources, mart: str, start:
 def rollback_to_batch(spark: SparkSession, mart: str, batch: dt.date) -> list[dt.date]:
     """Take the mart back to its state right after ``batch``; return the batches taken back, latest first.
 
-    Dimensions are read as of the last logged batch, so taking later batches
-    off the log restores them.  They leave it latest first, and their
-    facts only afterwards: a rollback that stops midway leaves a mart as of
-    some batch in between, and running it again finishes the job.  Refuses a
-    date that isn't logged.
+    Dimensions and facts are read as of the last loaded batch, so one log
+    entry takes the later ones back.  Their facts are emptied afterwards; if
+    that stops midway, running the rollback again finishes it.  Refuses a date
+    that isn't loaded.
     """
-    logged = _read(spark, f"{mart}/batch_log")
-    dates = sorted((r[0] for r in logged.select("batch_date").collect()), reverse=True) if logged is not None else []
-    if batch not in dates:
+    loaded = loaded_batches(spark, mart)
+    if batch not in loaded:
         raise ValueError(f"{batch} is not a loaded batch")
-    later = [d for d in dates if d > batch]
-    for date in later:
-        empty_partition(logged, f"{mart}/batch_log", "batch_date", date)
+    later = sorted((d for d in loaded if d > batch), reverse=True)
+    if later:
+        _log(spark, mart, {batch: {}}, taken_back=True)
     empty_after(spark, f"{mart}/skipped", "after", batch, inclusive=True)
     empty_after(spark, f"{mart}/fact_sales", "insert_date", batch)
     return later

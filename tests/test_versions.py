@@ -37,7 +37,7 @@ def test_readers_see_the_same_before_and_after_merging(spark, scratch):
     for mart in (merged, plain):
         loader.load_pending_batches(spark, src, mart, upto=D3)
     loader.merge_dimensions(spark, merged)
-    batches = [r[0] for r in spark.read.parquet(f"{merged}/batch_log").select("batch_date").collect()]
+    batches = list(loader.loaded_batches(spark, merged))
     for batch in [*batches, dt.date(2020, 1, 1)]:
         a, b = dimensions(spark, merged, batch), dimensions(spark, plain, batch)
         assert all(not diff(a[n], b[n]) for n in NAMES), batch
