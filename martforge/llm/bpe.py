@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 
 from martforge.llm.batches import add_columns
 
-# Unicode white space; str.split() also splits at U+001C to U+001F, which are symbols here.
+# Unicode white space; U+001C to U+001F are symbols here.
 WHITE = "\t-\r \x85\xa0  -     　"
-NOT_WHITE = "\x1c\x1d\x1e\x1f"
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^" + WHITE + r"\p{L}\p{N}]+"
+ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d|"
+PIECES = ENDINGS + r"\p{L}+|\p{N}|[^" + WHITE + r"\p{L}\p{N}]+"
+LATIN_PIECES = ENDINGS + r"[^\W\d_]+|\d|(?:[^" + WHITE + r"\w]|_)+"
 WORD_END = "</w>"
 # Words remembered per task; beyond that the memory starts anew.
-MAX_KNOWN_WORDS = 500_000
+MAX_KNOWN_WORDS = 150_000
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -60,8 +61,10 @@ class WordBpe:
         self.ranks = np.argsort(keys, kind="stable")
         self.keys, self.made = keys[self.ranks], made[self.ranks]
         self.pieces = regex.compile(PIECES)
+        # The standard module is faster, and finds the same in Latin texts without numerals such as a half.
+        self.plain = re.compile(LATIN_PIECES)
+        self.unusual = re.compile("[¹²³¼½¾ɐ-\U0010ffff]")
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.white = re.compile(f"[{WHITE}]+")
         self.special_ids = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
         self.known = dict(self.special_ids)
 
@@ -111,27 +114,15 @@ class WordBpe:
         stops = (4 * np.cumsum(np.bincount(order, minlength=len(words)))).tolist()
         return [merged[a:b] for a, b in zip([0, *stops], stops)]
 
-    def chunks(self, text: str) -> list[str]:
-        """The white-space separated parts of a text; special tokens written out in it stay whole."""
+    def words(self, text: str) -> list[str]:
+        """The lower-cased words, numerals and runs of signs of a text; special tokens written out in it stay whole."""
         if "<|" in text and (parts := self.split_special.split(text))[1:]:
-            return [c for p in parts for c in ([p] if p in self.special else self.chunks(p))]
-        if any(c in text for c in NOT_WHITE):
-            return [c for c in self.white.split(text) if c]
-        return text.split()
-
-    def learn(self, chunks: list[str]) -> None:
-        """Merge and remember the ids of chunks not seen before."""
+            return [w for p in parts for w in ([p] if p in self.special else self.words(p))]
+        if text.isascii():
+            return self.plain.findall(text.lower())
         # Capital sigma is lower-cased alike at the end of a word and inside it.
-        plain = unicodedata.normalize("NFC", "\n".join(chunks)).replace("Σ", "σ").lower().split("\n")
-        known = self.known
-        mixed = [(c, self.pieces.findall(p)) for c, p in zip(chunks, plain) if not p.isalpha()]
-        words = {p for p in plain if p.isalpha()}
-        words.update(w for _, ws in mixed for w in ws)
-        if words := list(words - known.keys()):
-            # A word is a chunk of its own, too, so one memory serves both.
-            known.update(zip(words, self.merge(words)))
-        known.update([(c, known[p]) for c, p in zip(chunks, plain) if c != p and p.isalpha()])
-        known.update([(c, b"".join([known[w] for w in ws])) for c, ws in mixed])
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return (self.pieces if self.unusual.search(text) else self.plain).findall(text)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Each text's token ids (unsigned 32-bit); a missing text counts as empty."""
@@ -140,7 +131,7 @@ class WordBpe:
             # A block of texts at a time, so that the words remembered stay bounded.
             block, size = [], 0
             for text in texts[len(out):]:
-                block.append(self.chunks(text or ""))
+                block.append(self.words(text or ""))
                 size += len(block[-1])
                 if size > MAX_KNOWN_WORDS // 2:
                     break
@@ -149,7 +140,8 @@ class WordBpe:
             if len(self.known) + len(new) > MAX_KNOWN_WORDS:
                 self.known = dict(self.special_ids)
                 new = used - self.known.keys()
-            self.learn(list(new))
+            if new := list(new):
+                self.known.update(zip(new, self.merge(new)))
             out += [np.frombuffer(b"".join(map(self.known.__getitem__, c)), "<u4") for c in block]
         return out
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from martforge.llm.batches import ddl, record_batch, slices
+from martforge.llm.batches import ddl, record_batch, text_slices
 from martforge.llm.bpe import WORD_END, WordBpe
 
 # Cost of a cut inside a document, in tokens of padding.
@@ -28,7 +28,9 @@ SENTENCE_CUT, WORD_CUT = 4, 24
 # A stretch without a sentence end is open to cuts every so many tokens.
 WORD_CUT_STEP = 64
 # Tokens of a stream solved at a time; the window left open passes on to the next part.
-TOKENS_AT_ONCE = 1 << 20
+TOKENS_AT_ONCE = 1 << 18
+# Bytes of text encoded at a time.
+TEXT_AT_ONCE = 1_000_000
 # Sequences of one task are numbered from its own multiple of this.
 SEQUENCES_PER_TASK = 1 << 36
 
@@ -119,7 +121,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, end_id: int = 1, lengt
             yield record_batch(PIECE, list(zip(*rows)) or [[]] * len(PIECE))
 
         size = 0
-        for batch in slices(batches):
+        for batch in text_slices(batches, "text", TEXT_AT_ONCE):
             for doc_id, ids in zip(batch.column(0).to_pylist(), bpe.encode(batch.column(1).to_pylist())):
                 waiting.append((doc_id, 0, len(ids) + 1, np.append(ids, np.uint32(end_id))))
                 size += len(ids) + 1
