@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from martforge.functions import parsing as P
 from martforge.plans.retail import TYPING, Sources, as_staged, conform
 
-# Staging types of the sales table as appended from parsed records; the
-# discount keeps NULL (the zero default is applied when facts are loaded).
+# Staging types of the sales table as appended from parsed records.
 SALES_STAGING_TYPES = {
     "salesid": "bigint", "salespersonid": "bigint", "customerid": "bigint", "productid": "bigint",
     "quantity": "int", "discount": "decimal(6,2)", "totalprice": "decimal(18,2)", "salesdate": "date",
@@ -42,7 +41,7 @@ def typed_sales_records(records: DataFrame) -> DataFrame:
         f["customerid"].try_cast("bigint").alias("customerid"),
         f["productid"].try_cast("bigint").alias("productid"),
         f["quantity"].try_cast("int").alias("quantity"),
-        P.to_decimal(f["discount"], 6, 2).alias("discount"),
+        P.default_discount(f["discount"]).alias("discount"),
         P.clean_price(f["totalprice"]).alias("totalprice"),
         P.parse_compact_date(f["salesdate"]).alias("salesdate"),
         f["transactionnumber"].alias("transactionnumber"),
