@@ -123,7 +123,7 @@ def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: bytes,
         return found._asdict() if found else {}
 
     def finish(aligner: Aligner, r: dict) -> dict:
-        whole = composed(aligner, [EDGE._asdict(), r, EDGE._asdict()])
+        whole = composed(aligner, [EDGE._asdict(), *r["parts"], EDGE._asdict()])
         return (whole if whole["closed"] else EDGE._asdict()) | {"pair_links": whole["counts"] if whole["closed"] else []}
 
     aligned = rows.where(~is_long).mapInArrow(short, typed(ALIGNED))
@@ -133,13 +133,16 @@ def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: bytes,
         schema = typed("key string, part bigint, " + FRAGMENT)
         place = ["id", "key", "part"]
         fragments = ranges.repartition("key", "part").mapInArrow(per_row(align_range, FRAGMENT, place), schema)
-        while parts:
-            parts //= FAN_IN
+        while True:
             grouped = fragments.groupBy("key", F.expr(f"part div {FAN_IN}").alias("part")).agg(
                 F.first("id").alias("id"), F.sort_array(F.collect_list(F.struct("part", *Fragment._fields))).alias("parts")
             )
+            parts //= FAN_IN
+            if not parts:
+                break
             fragments = grouped.mapInArrow(per_row(lambda a, r: composed(a, r["parts"]), FRAGMENT, place), schema)
-        aligned = aligned.unionByName(fragments.mapInArrow(per_row(finish, ALIGNED, ["id"]), typed(ALIGNED)))
+        # The last composition also finishes the text, so that no task needs two Python workers.
+        aligned = aligned.unionByName(grouped.mapInArrow(per_row(finish, ALIGNED, ["id"]), typed(ALIGNED)))
     return aligned.withColumnRenamed("id", id)
 
 
