@@ -226,3 +226,40 @@ def test_a_batch_without_sales_is_logged_and_leftovers_vanish(spark, scratch):
     assert len(batches) == 1 and loader.watermark(spark, f"{scratch}/mart") == batches[0]
     assert loader.read_loaded(spark, f"{scratch}/mart")["fact_sales"].count() == 0
     assert loader.load_pending_batches(spark, staging.sources_from_records(records, FEEDS), f"{scratch}/mart") == []
+
+
+def test_staged_sales_are_bound_by_name_and_missing_discounts_are_zero(spark, scratch):
+    from decimal import Decimal
+
+    from martforge.sources import staging
+
+    # Made-up sales files: one swaps its columns and lacks the discount, one leaves it empty.
+    members = _members(spark, [
+        ("20240102/20240102.sales.csv", "SalesPersonID;SalesID;SalesDate\n7;1;20240102"),
+        ("20240103/20240103.sales.csv", "SalesID;Discount;TotalPrice;SalesDate\n2;;1,234.50;20240230\n2;0.125;x;20240103"),
+    ])
+    records = delimited.csv_scan(members).withColumn("batchid", F.lit("2024-01-03").cast("date"))
+    staging.staging_append(records.where("fields['salesid'] = '1'"), f"{scratch}/sales")
+    rows = staging.staging_append(records.where("fields['salesid'] = '2'"), f"{scratch}/sales").collect()
+    got = sorted((r.salesid, r.salespersonid, r.discount, r.totalprice, r.salesdate) for r in rows if r.discount != Decimal("0.13"))
+    assert got == [
+        (1, 7, Decimal("0.00"), None, dt.date(2024, 1, 2)), (2, None, Decimal("0.00"), Decimal("1234.50"), None),
+    ]
+    assert len(rows) == 3
+
+
+def test_headers_and_batch_dates_of_members(spark):
+    members = _members(spark, [
+        ("20240102/20240102.sales.csv", "﻿SalesID;\"Total;Price\";;CUSTOMERID\r\n1;2;3;4"),
+        ("20240230/20240230.cities.csv", "CityID\n1"), ("20240103/20240103.categories.csv", "CategoryID|CategoryName\n1|a"),
+    ])
+    names = {r.feed: r.columns for r in delimited.normalize_headers(members).collect()}
+    assert names == {
+        "sales": ["salesid", "total;price", "", "customerid"], "cities": ["cityid"],
+        "categories": ["categoryid", "categoryname"],
+    }
+    stamped = delimited.stamp_batch(delimited.csv_scan(members)).collect()
+    dates = {r.member_path[:8]: (r.record_no, r.batchid) for r in stamped}
+    assert dates == {
+        "20240102": (1, dt.date(2024, 1, 2)), "20240230": (1, None), "20240103": (1, dt.date(2024, 1, 3)),
+    }
