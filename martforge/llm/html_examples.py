@@ -56,4 +56,17 @@ PAGES = [
     """<div class="layout has-sidebar"><main><h1>¶Old bridges</h1><p>¶Of the nine bridges in the valley, four were built before the
     road was, and carried only people and goats.</p></main><aside><p>Walks through the valley start every Sunday at the old mill,
     in any weather.</p></aside></div>""",
+    """<body class="has-sidebar"><div class="top"><a href="/">Rivers</a> <a href="/m">Maps</a></div><div id="privacy-law">
+    <h1>¶Who owns a river bank</h1><p>¶A river bank belongs to the land behind it, up to the line that the water reaches in an
+    ordinary year.</p><p>¶Floods change nothing.</p><p>¶Where the river moves, the line moves with it, slowly and without a
+    deed.</p></div><div class="comments-area"><p>My neighbour moved the line by two metres with a digger last summer.</p></div>
+    <div class="footer"><p>The owners of this page are not lawyers.</p></div></body>""",
+    """<div class="comments-open"><div class="social-media-bar"><a href="/f">Follow</a> <a href="/s">Send</a></div><h1>¶Salt</h1>
+    <p>¶Salt was carried over the pass on mules, forty at a time, from October until the snow came.</p><p>¶Each mule bore two
+    sacks.</p><div class="related-posts"><a href="/p">Pepper</a></div><div class="comments"><p>My great-grandmother
+    still had one of those sacks in her attic, and it smelled of the sea.</p></div></div>""",
+    """<body><nav><a href="/">Start</a></nav><article><h1>¶Reading list</h1><p>¶Books on mountains that are worth a long
+    evening.</p><ul><li>¶<a href="/b1">The white ridge</a></li><li>¶<a href="/b2">Nine huts</a></li><li>¶<a href="/b3">Down
+    again</a></li></ul><p>¶<a href="/all">The whole list</a></p></article><footer><p>Printed on paper from local woods.</p></footer>
+    </body>""",
 ]

@@ -231,6 +231,29 @@ def test_wrappers_of_a_page_keep_its_article(wrapper):
     assert html_text.main_text(page, html_text.train_tree(html_examples.PAGES)) == text
 
 
+@pytest.mark.parametrize("name", [
+    "form id='aspnetForm'", "div class='layout has-sidebar'", "div class='comments-open'", "div id='privacy-law'",
+    "div id='social-history'", "div",
+])
+@pytest.mark.parametrize("all_within", [True, False])
+def test_misleading_names_keep_the_article(name, all_within):
+    """Made-up pages without an article element: the text stays, menus and comments go."""
+    text = ["Ferries", "The ferry runs every hour from the first of May until the end of October.", "Short one."]
+    article = f"<h1>{text[0]}</h1><p>{text[1]}</p><p>{text[2]}</p>"
+    menu = "<nav><a href='/'>Home</a></nav>"
+    rest = "<div class='comments'><p>I took that ferry once and it was late by an hour.</p></div><footer>All rights reserved</footer>"
+    end = name.split()[0]
+    page = f"<{name}>{menu}{article}{rest}</{end}>" if all_within else f"{menu}<{name}>{article}</{end}>{rest}"
+    assert html_text.main_text(page, html_text.train_tree(html_examples.PAGES)).split("\n") == text
+
+
+def test_anchors_are_no_links_and_formulas_stay():
+    page = "<a name='top'><p>The boats leave the upper pier at noon and return before dark.</p><p>Take <math><mi>x</mi><mo>+</mo>" \
+        "<mn>1</mn><annotation>x+1</annotation></math> boats for x guests.</p>"
+    want = "The boats leave the upper pier at noon and return before dark.\nTake x+1 boats for x guests."
+    assert html_text.main_text(page, html_text.train_tree(html_examples.PAGES)) == want
+
+
 def test_licenses_and_their_inheritance(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/code.py", "x = 1"), ("a/b/own.py", "Some code\nLicensed under the "
