@@ -652,17 +652,17 @@ def archive_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
     """Lower-cased header names of every CSV member, in file order."""
-    return delimited.normalize_headers(archive_extract(spark, root)).select("archive_path", "member_path", "columns")
+    return delimited.normalize_headers(archives.archive_pieces(_archives(spark, root), "export/")).select("archive_path", "member_path", "columns")
 
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Every data line of every CSV member as a map from header name to field text."""
-    return delimited.csv_scan(archive_extract(spark, root))
+    """Every data record of every CSV member as a map from header name to field text."""
+    return delimited.csv_scan(archives.archive_pieces(_archives(spark, root), "export/"))
 
 
 def header_layout_check(spark: SparkSession, root: str) -> DataFrame:
     """CSV members whose header differs from their feed's layout."""
-    return delimited.header_layout_check(archive_extract(spark, root))
+    return delimited.header_layout_check(archives.archive_pieces(_archives(spark, root), "export/"))
 
 
 def stamp_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -712,7 +712,7 @@ def load_export_archives(spark: SparkSession, root: str) -> DataFrame:
     """
     exports = spark.read.parquet(f"{root}/export_archives.parquet")
     name, folder = F.substring_index("member_path", "/", -1), F.substring_index("member_path", "/", 1)
-    members = archives.archive_extract(exports, "export/").where(name.startswith(folder))
+    members = archives.archive_pieces(exports, "export/").where(name.startswith(folder))
     scanned = delimited.csv_scan(members, EXPORT_FEEDS).withColumn("batchid", F.try_to_date(folder, "yyyyMMdd"))
     records = stored(scanned.where(folder.rlike("^[0-9]{8}$") & F.col("batchid").isNotNull()), "export-records")
     path = f"{work_dir(spark)}/mart-{uuid.uuid4().hex}"

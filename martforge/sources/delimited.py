@@ -1,8 +1,9 @@
 """Parsing delimited members (CSV text held in a binary column) into records.
 
-The text is decoded, split into lines and exploded in the JVM; one regular
-expression takes each line apart, so no Python runs per row and lines may
-have any number of fields.
+The text is decoded, split into records and exploded in the JVM; one regular
+expression takes each record apart, so no Python runs per row and records may
+have any number of fields.  Line breaks inside quotes belong to their field.
+Members come whole or in pieces (:func:`martforge.sources.archives.archive_pieces`).
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.plans.retail import FEEDS, LAYOUTS
+from martforge.sources.archives import RECORD
 
 Feeds = dict[str, tuple[str, str]]
 
@@ -43,10 +45,25 @@ def csv_members(members: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
     )
 
 
-def _split_lines(content: Column) -> Column:
-    """Non-empty lines of a member: UTF-8 text, byte-order mark dropped, CRLF or LF ends."""
-    text = F.regexp_replace(F.decode(content, "UTF-8"), "^\ufeff", "")
-    return F.filter(F.split(text, "\r?\n"), lambda x: x != "")
+def _split_records(content: Column) -> Column:
+    """Non-empty records of a member: UTF-8 text, byte-order mark dropped, CRLF or LF ends outside quotes."""
+    text = F.regexp_replace(content.cast("string"), "^\ufeff", "")
+    one = RECORD.replace("\\Z", "\\z") + "(?:\n|\\z)"
+    found = F.regexp_extract_all(text, F.lit(one), F.lit(0))
+    return F.filter(F.transform(found, lambda x: F.regexp_replace(x, "\r?\n\\z", "")), lambda x: x != "")
+
+
+def _with_records(members: DataFrame, feeds: Feeds) -> DataFrame:
+    """CSV members or their pieces with ``_records``, ``columns`` (header names) and the count of records before."""
+    pieces = "records_before" in members.columns
+    found = csv_members(members, feeds)
+    records = found.withColumn("_records", _split_records(F.col("content")))
+    header = F.get(_split_records(F.col("header")) if pieces else F.col("_records"), F.lit(0))
+    return records.select(
+        "archive_path", "member_path", "feed", "delimiter", "_records",
+        (F.col("records_before") if pieces else F.lit(0)).alias("_before"),
+        _header_names(header, F.col("delimiter"), feeds).alias("columns"),
+    )
 
 
 def _header_names(line: Column, delimiter: Column, feeds: Feeds) -> Column:
@@ -55,29 +72,28 @@ def _header_names(line: Column, delimiter: Column, feeds: Feeds) -> Column:
 
 def normalize_headers(members: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
     """Each CSV member's header names, lower-cased, in file order; a missing name is an empty text."""
-    lines = csv_members(members, feeds).withColumn("_lines", _split_lines(F.col("content")))
-    return lines.where(F.size("_lines") > 0).select(
-        "archive_path", "member_path", "feed", "delimiter",
-        _header_names(F.element_at("_lines", 1), F.col("delimiter"), feeds).alias("columns"),
+    return _with_records(members, feeds).where("_before = 0 and size(_records) > 0").select(
+        "archive_path", "member_path", "feed", "delimiter", "columns"
     )
 
 
 def csv_scan(members: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
-    """One row per data line: archive_path, member_path, record_no (from 1) and
+    """One row per data record: archive_path, member_path, record_no (from 1) and
     fields, a map from lower-cased header name to the field text.
 
-    The header is parsed once per member and carried onto its lines by the
-    explode itself, so lines are never joined back to their header.  Fields
+    The header is parsed once per member or piece and carried onto its records
+    by the explode itself, so records are never joined back to their header.  Fields
     under an empty header name are left out, and of a repeated name the first
     counts.
     """
-    lines = csv_members(members, feeds).withColumn("_lines", _split_lines(F.col("content"))).where(F.size("_lines") > 0)
-    exploded = lines.select(
-        "archive_path", "member_path", "delimiter",
-        _header_names(F.element_at("_lines", 1), F.col("delimiter"), feeds).alias("columns"),
-        F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("pos", "line"),
-    )
-    values = exploded.withColumn("values", _parse_line(F.col("line"), F.col("delimiter"), feeds))
+    if "piece_no" in members.columns:
+        # The pieces of a large member leave the task that unpacked them.
+        members = members.where(F.col("member_path").endswith(".csv")).repartition("archive_path", "member_path", "piece_no")
+    # The outer form adds no filter on the records, which would parse them before that shuffle as well.
+    exploded = _with_records(members, feeds).select(
+        "archive_path", "member_path", "delimiter", "columns", "_before", F.posexplode_outer("_records").alias("pos", "record")
+    ).where("_before + pos > 0")
+    values = exploded.withColumn("values", _parse_line(F.col("record"), F.col("delimiter"), feeds))
     bound = F.filter(
         F.transform("columns", lambda name, i: F.struct(name.alias("name"), F.get(F.col("values"), i).alias("value"), i.alias("i"))),
         lambda x: (x["name"] != "") & (F.array_position("columns", x["name"]) == x["i"] + 1),
@@ -85,7 +101,7 @@ def csv_scan(members: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
     return values.select(
         "archive_path",
         "member_path",
-        (F.col("pos") + 1).cast("int").alias("record_no"),
+        (F.col("_before") + F.col("pos")).cast("int").alias("record_no"),
         F.map_from_entries(F.transform(bound, lambda x: F.struct(x["name"], x["value"]))).alias("fields"),
     )
 
