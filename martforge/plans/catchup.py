@@ -181,11 +181,9 @@ def load_range(
     customers, employees = (with_interval(DIMENSIONS[n], rows[n]) for n in ("dim_customer", "dim_employee"))
     products = rows["dim_product"].withColumnsRenamed({"insert_date": "valid_from", "replaced_on": "valid_until"})
 
-    first = facts.first_deliveries(src).join(
-        loaded_ids.select(F.col("sales_id").alias("salesid")), "salesid", "left_anti"
-    )
+    first = facts.not_loaded(facts.first_deliveries(src), prepare.typed_sales(src), loaded_ids)
     bound = facts.bind_sales(first, customers, employees, products)
-    publish(bound.select(*facts.FACT_COLUMNS), f"{mart}/fact_sales", "insert_date", after)
+    publish(bound.select(*facts.FACT_COLUMNS), f"{mart}/fact_sales", "insert_date", after, order="sales_id")
 
     report = domain_report(sources.where_batch((F.col("batchid") > F.lit(after)) & (F.col("batchid") <= F.lit(upto))))
     publish(report.withColumnRenamed("batchid", "batch_date"), f"{mart}/domain_report", "batch_date", after)

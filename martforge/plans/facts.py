@@ -43,6 +43,42 @@ def first_deliveries(src: Sources) -> DataFrame:
     return first_per_key(typed, ["salesid"], order)
 
 
+# Sale ids are compared in spans of 2 ** SPAN_BITS; a load reads at most MOST_RANGES ranges of loaded ids.
+SPAN_BITS = 16
+MOST_SPANS = 10_000
+MOST_RANGES = 50
+
+
+def id_ranges(delivered: DataFrame) -> list[tuple[int, int]]:
+    """Ranges that hold every ``salesid`` of ``delivered``, few and with wide gaps between them."""
+    span = F.shiftright("salesid", SPAN_BITS).alias("span")
+    spans = delivered.where("salesid is not null").select(span).distinct()
+    found = sorted(r[0] for r in spans.limit(MOST_SPANS + 1).collect())
+    if len(found) > MOST_SPANS:
+        found = list(spans.agg(F.min("span"), F.max("span")).first())
+        gaps = []
+    else:
+        gaps = sorted(((b - a, i) for i, (a, b) in enumerate(zip(found, found[1:])) if b - a > 1), reverse=True)
+    ends = sorted(i for _, i in gaps[: MOST_RANGES - 1])
+    firsts, lasts = [0, *(i + 1 for i in ends)], [*ends, len(found) - 1]
+    return [(found[a] << SPAN_BITS, (found[b] + 1 << SPAN_BITS) - 1) for a, b in zip(firsts, lasts)] if found else []
+
+
+def not_loaded(sales: DataFrame, delivered: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The rows of ``sales`` whose ``salesid`` is not among the ``sales_id`` of ``loaded``.
+
+    Loaded facts are stored in the order of their ids, so the scan skips
+    whatever lies outside the ranges of the ids ``delivered``: new sales have
+    new ids, and a batch that sends few old ones again reads little of the rest.
+    """
+    if loaded.isEmpty():
+        return sales
+    inside = F.lit(False)
+    for low, high in id_ranges(delivered):
+        inside = inside | F.col("sales_id").between(low, high)
+    return sales.join(loaded.where(inside).select(F.col("sales_id").alias("salesid")), "salesid", "left_anti")
+
+
 def bind_sales(
     sales: DataFrame,
     customers: DataFrame,

@@ -114,15 +114,18 @@ def empty_after(spark: SparkSession, path: str, part: str, after: dt.date, inclu
         empty_partition(table, path, part, row[0])
 
 
-def publish(df: DataFrame, path: str, part: str, after: dt.date) -> None:
-    """Write ``df`` as one partition per batch under ``path``.
+def publish(df: DataFrame, path: str, part: str, after: dt.date, order: str | None = None) -> None:
+    """Write ``df`` as one partition per batch under ``path``, its files in the order of column ``order``.
 
     Partitions later than ``after`` are leftovers of a load that stopped
     before logging its batches, or of batches taken back; they are emptied first.
     """
     empty_after(df.sparkSession, path, part, after)
     # A file per batch, and several for a large batch.
-    df.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+    dealt = df.hint("rebalance", part)
+    if order:
+        dealt = dealt.sortWithinPartitions(part, order)
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
 
 def publish_versions(dim: Dimension, rows: DataFrame, folder: str, after: dt.date) -> None:
