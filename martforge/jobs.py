@@ -661,8 +661,11 @@ def csv_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def header_layout_check(spark: SparkSession, root: str) -> DataFrame:
-    """CSV members whose header differs from their feed's layout."""
-    return delimited.header_layout_check(archives.archive_pieces(_archives(spark, root), "export/"))
+    """CSV members whose header differs from their feed's layout, set aside with their content in a table of their own."""
+    pieces = archives.archive_pieces(_archives(spark, root), "export/")
+    path = f"{work_dir(spark)}/misaligned-{uuid.uuid4().hex}"
+    delimited.set_misaligned_aside(pieces, path)
+    return spark.read.parquet(path).where("piece_no = 0").select("archive_path", "member_path", "feed", "expected", "found")
 
 
 def stamp_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -120,6 +120,14 @@ def header_layout_check(members: DataFrame) -> DataFrame:
     )
 
 
+def set_misaligned_aside(pieces: DataFrame, path: str) -> DataFrame:
+    """Write the pieces of members with a misaligned header to ``path``; return the other pieces, safe to read by position."""
+    flagged = header_layout_check(pieces)
+    pieces.join(flagged, ["archive_path", "member_path"]).write.parquet(path)
+    aside = pieces.sparkSession.read.parquet(path)
+    return pieces.join(aside, ["archive_path", "member_path"], "left_anti")
+
+
 def stamp_batch(records: DataFrame) -> DataFrame:
     """The batch date of each record, read from its member's 'yyyyMMdd/' folder."""
     folder = F.substring_index(F.col("member_path"), "/", 1)

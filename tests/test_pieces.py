@@ -8,7 +8,7 @@ import zipfile
 import pytest
 
 from martforge.sources.archives import archive_extract, archive_pieces, read_pieces
-from martforge.sources.delimited import csv_scan, normalize_headers
+from martforge.sources.delimited import csv_scan, normalize_headers, set_misaligned_aside
 
 WORDS = ["", "a", "two words", 'say "hi"', "semi;colon", "line\nbreak", 'a\r\n"b"\r\n', '"', "5\" pipe", "é\u2028ß", "\n", ","]
 
@@ -60,3 +60,17 @@ def test_pieces_stay_small():
     pieces = list(read_pieces(io.BytesIO(text), 10_000, True))
     assert b"".join(pieces) == text and max(map(len, pieces)) < 10_020 and all(p.endswith(b'"\n') for p in pieces)
     assert list(read_pieces(io.BytesIO(b""), 10, True)) == [b""]
+
+
+def test_misaligned_files_are_set_aside(spark, scratch):
+    """Made-up category files: one in the layout of its feed, one with swapped columns."""
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as zf:
+        zf.writestr("export/20240102/20240102.categories.csv", "CategoryID|CategoryName\n1|Bread\n")
+        zf.writestr("export/20240103/20240103.categories.csv", "CategoryName|CategoryID\n" + "Bread|1\n" * 9)
+    pieces = archive_pieces(spark.createDataFrame([("/a.zip", bytearray(packed.getvalue()))], "path string, content binary"), size=30)
+    kept = set_misaligned_aside(pieces, f"{scratch}/aside")
+    assert {r.member_path[:8] for r in kept.collect()} == {"20240102"}
+    aside = spark.read.parquet(f"{scratch}/aside").orderBy("piece_no").collect()
+    assert len(aside) > 1 and {r.found for r in aside} == {"categoryname,categoryid"}
+    assert b"".join(bytes(r.content) for r in aside) == b"CategoryName|CategoryID\n" + b"Bread|1\n" * 9
