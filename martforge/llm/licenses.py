@@ -165,10 +165,16 @@ def match_statements(statements: DataFrame, templates: Templates) -> DataFrame:
     known = F.broadcast(spark.createDataFrame(templates.weights, "tid int, term string, known_weight double"))
     names = F.broadcast(spark.createDataFrame(templates.known, "tid int, license string, kind string"))
     weight = (1 + F.log("count")) * F.coalesce("rarity", F.lit(templates.rarest))
-    weighed = stored(counts.join(rarity, "term", "left").select("sid", "mentions", "term", weight.alias("weight")), "statement-terms")
-    norms = weighed.groupBy("sid").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    dots = weighed.join(known, "term").groupBy("sid", "mentions", "tid").agg(F.sum(F.col("weight") * F.col("known_weight")).alias("dot"))
-    similar = dots.join(norms, "sid").withColumn("similarity", F.least(F.lit(1.0), F.round(F.col("dot") / F.col("norm"), 9)))
+    weighed = counts.join(rarity, "term", "left").withColumn("weight", weight)
+    # One row a statement: its norm over all terms, and those terms that templates hold, so no more than they have.
+    vectors = weighed.groupBy("sid", "mentions").agg(
+        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"),
+        F.collect_list(F.when(F.col("rarity").isNotNull(), F.struct("term", "weight"))).alias("held"),
+    )
+    dots = vectors.select("sid", "mentions", "norm", F.inline("held")).join(known, "term").groupBy("sid", "mentions", "tid").agg(
+        F.sum(F.col("weight") * F.col("known_weight")).alias("dot"), F.max("norm").alias("norm")
+    )
+    similar = dots.withColumn("similarity", F.least(F.lit(1.0), F.round(F.col("dot") / F.col("norm"), 9)))
     matching = similar.where(F.col("similarity") >= SIMILAR).join(names, "tid").where("mentions or kind <> 'statement'")
     return matching.groupBy("sid").agg(
         F.max_by("license", F.struct("similarity", -F.col("tid"))).alias("license"), F.max("similarity").alias("similarity"),
