@@ -24,3 +24,14 @@ def test_ordering_columns_are_held_once(spark):
     held = spark.createDataFrame([(1, "x")], "a int, b string").select(row.alias("r")).first()["r"]
     assert len(held) == 3
     assert (held[fields["a"]], held[fields["b"]]) == (1, "x")
+
+
+def test_wide_facts_join_only_the_dimensions_asked_for(spark):
+    customers, employees, products = (
+        spark.createDataFrame([], DIMENSIONS[d].schema) for d in ("dim_customer", "dim_employee", "dim_product")
+    )
+    fact = spark.createDataFrame([(None, 1, 1, 1, 7, "t", None, None, None, DAY)], facts.FACT_SCHEMA)
+    for columns in (["product_name", "total_price"], ["sale_date", "customer_id"]):
+        wide = facts.fact_sales_wide(fact, customers, employees, products, columns)
+        assert wide.columns == columns
+        assert wide._jdf.queryExecution().analyzed().toString().count("Join") == 1
