@@ -170,19 +170,23 @@ def approx_top_products(fact: DataFrame, dim_product: DataFrame, share: float =
 def bought_together(fact: DataFrame, dim_product: DataFrame, k: int = 5) -> DataFrame:
     """For each product, the ``k`` others most often sold in the same transaction.
 
-    A basket is the set of distinct products of a transaction; pairs are
-    counted with partial sums before they are shuffled.
+    A basket is the set of distinct products of a transaction, gathered in one
+    shuffle.  Each pair is counted once, with partial sums before the shuffle,
+    and then stands for both of its products.
     """
     sold = fact.where(F.col("transaction_no").isNotNull()).select("transaction_no", "sk_product")
-    baskets = sold.join(dim_product.select("sk_product", "product_id"), "sk_product").select(
-        "transaction_no", "product_id"
-    ).distinct()
-    others = baskets.withColumnRenamed("product_id", "other_product_id")
-    together = (
-        baskets.join(others, "transaction_no").where("product_id <> other_product_id")
-        .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("together"))
+    baskets = sold.join(dim_product.select("sk_product", "product_id"), "sk_product").groupBy("transaction_no").agg(
+        F.collect_set("product_id").alias("basket")
     )
-    holding = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    products = baskets.select(F.explode("basket").alias("product_id"), "basket")
+    pairs = products.select("product_id", F.explode("basket").alias("other_product_id"))
+    counted = pairs.where("product_id < other_product_id").groupBy("product_id", "other_product_id").agg(
+        F.count(F.lit(1)).alias("together")
+    )
+    together = counted.selectExpr(
+        "stack(2, product_id, other_product_id, other_product_id, product_id) as (product_id, other_product_id)", "together"
+    )
+    holding = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
     best = Window.partitionBy("product_id").orderBy(F.desc("together"), "other_product_id")
     ranked = together.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.join(holding, "product_id").select(

@@ -35,3 +35,13 @@ def test_wide_facts_join_only_the_dimensions_asked_for(spark):
         wide = facts.fact_sales_wide(fact, customers, employees, products, columns)
         assert wide.columns == columns
         assert wide._jdf.queryExecution().analyzed().toString().count("Join") == 1
+
+
+def test_baskets_are_not_joined_with_themselves(spark):
+    products = spark.createDataFrame([(10, 1), (20, 2), (30, 3)], "sk_product bigint, product_id bigint")
+    sold = [("a", 10), ("a", 20), ("a", 20), ("b", 10), ("b", 20), ("b", 30), ("c", 10), (None, 10), ("d", None)]
+    best = reports.bought_together(spark.createDataFrame(sold, "transaction_no string, sk_product bigint"), products)
+    assert sorted(tuple(r) for r in best.collect()) == [
+        (1, 1, 2, 2, 2 / 3), (1, 2, 3, 1, 1 / 3), (2, 1, 1, 2, 1.0), (2, 2, 3, 1, 0.5), (3, 1, 1, 1, 1.0), (3, 2, 2, 1, 1.0),
+    ]
+    assert not re.search(r"transaction_no#\d+ = transaction_no#", plan(best))
