@@ -45,3 +45,10 @@ def test_baskets_are_not_joined_with_themselves(spark):
         (1, 1, 2, 2, 2 / 3), (1, 2, 3, 1, 1 / 3), (2, 1, 1, 2, 1.0), (2, 2, 3, 1, 0.5), (3, 1, 1, 1, 1.0), (3, 2, 2, 1, 1.0),
     ]
     assert not re.search(r"transaction_no#\d+ = transaction_no#", plan(best))
+
+
+def test_only_the_sales_of_given_facts_are_looked_up(spark):
+    rows = [(i, 1, 1, 1, q, "0", "1.00", "20240101", "t", DAY) for i in (1, 2) for q in (5, 3)]
+    src = Sources(sales=spark.createDataFrame(rows, SALES))
+    of = spark.createDataFrame([(2,)], "sales_id bigint")
+    assert [(r["salesid"], r["quantity"]) for r in facts.first_deliveries(src, of).collect()] == [(2, 3)]
