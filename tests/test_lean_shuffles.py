@@ -52,3 +52,10 @@ def test_only_the_sales_of_given_facts_are_looked_up(spark):
     src = Sources(sales=spark.createDataFrame(rows, SALES))
     of = spark.createDataFrame([(2,)], "sales_id bigint")
     assert [(r["salesid"], r["quantity"]) for r in facts.first_deliveries(src, of).collect()] == [(2, 3)]
+
+
+def test_contents_are_compared_for_repeated_sales_only(spark):
+    rows = [(i, 1, 1, 1, q, None, "1.00", "20240101", "t", DAY) for i, q in ((1, 5), (2, 5), (2, 5), (3, 5), (3, 6), (None, 1), (None, 1))]
+    found = audits.duplicate_sales_audit(spark.createDataFrame(rows, SALES))
+    assert sorted(tuple(r) for r in found.collect()) == [(2, 2, 1, 1, DAY, DAY), (3, 2, 1, 2, DAY, DAY)]
+    assert "LeftSemi" in plan(found)
