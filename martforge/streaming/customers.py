@@ -15,36 +15,41 @@ from martforge.plans.retail import conform
 COLUMNS = ["customerid", "firstname", "middleinitial", "lastname", "cityid", "address", "batchid"]
 
 
-def _version_before(spark: SparkSession, table: str, micro_batch: int) -> DataFrame | None:
+# Every so many micro-batches the whole table is written, the others write only the rows they bring.
+MERGE_EVERY = 16
+
+
+def _latest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The rows that micro-batches (up to but without ``before``) left, one per customer."""
     try:
         versions = spark.read.parquet(table)
     except AnalysisException:
         return None
-    older = versions.where(F.col("version") < micro_batch)
-    top = older.agg(F.max("version")).first()[0]
-    if top is None:
-        return None
-    return older.where(F.col("version") == top).select(*COLUMNS)
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    merged = versions.where("whole = 1").agg(F.max("version")).first()[0]
+    rows = versions.where(F.col("version") >= F.lit(merged or 0)).select(*COLUMNS, "version")
+    return first_per_key(rows, ["customerid"], [-F.col("version")]).select(*COLUMNS)
 
 
 def upsert_customers_batch(raw: DataFrame, micro_batch: int, table: str) -> None:
     """Upsert one micro-batch of customer rows into the stored table.
 
-    The table is kept as versions, one folder per micro-batch; a micro-batch
-    reads the latest version before it and writes its own, so replaying it
-    after a restart rewrites the same version.
+    The table is kept as versions, one folder per micro-batch, which hold the
+    rows that it brought; readers take each customer's latest.  Now and then a
+    version holds the whole table, so that they needn't read what is older.
+    Replaying a micro-batch after a restart rewrites the same version.
     """
-    spark = raw.sparkSession
     typed = conform(passing(raw, "customers"), "customers").where(F.col("customerid").isNotNull())
     rest = ["firstname", "middleinitial", "lastname", "cityid", "address"]
     # The latest batch in the micro-batch wins; within it the fixed order decides.
     newest_first = -F.datediff(F.col("batchid"), F.lit("1970-01-01"))
-    incoming = first_per_key(typed, ["customerid"], [newest_first] + asc_nulls_last_key(rest))
-    current = _version_before(spark, table, micro_batch)
+    rows = first_per_key(typed, ["customerid"], [newest_first, *asc_nulls_last_key(rest)]).select(*COLUMNS)
+    whole = micro_batch % MERGE_EVERY == MERGE_EVERY - 1
+    current = _latest(raw.sparkSession, table, micro_batch) if whole else None
     if current is not None:
-        kept = current.join(incoming.select("customerid"), "customerid", "left_anti")
-        incoming = kept.unionByName(incoming.select(*COLUMNS))
-    incoming.select(*COLUMNS).write.mode("overwrite").parquet(f"{table}/version={micro_batch}")
+        rows = current.join(rows.select("customerid"), "customerid", "left_anti").unionByName(rows)
+    rows.write.mode("overwrite").parquet(f"{table}/whole={int(whole)}/version={micro_batch}")
 
 
 def start_customer_upserts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -57,7 +62,5 @@ def start_customer_upserts(stream: DataFrame, table: str, checkpoint: str, avail
 
 
 def read_customers(spark: SparkSession, table: str) -> DataFrame:
-    """The latest complete version of the customer table."""
-    versions = spark.read.parquet(table)
-    top = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == top).select(*COLUMNS)
+    """The customer table after the latest micro-batch."""
+    return _latest(spark, table)
