@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from martforge.streaming import customers
+from martforge.streaming import customers, sales
 
 D = [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range(40)]
 
@@ -20,3 +20,12 @@ def test_customer_upserts_write_what_a_batch_brings(spark, scratch):
     assert {r["customerid"]: (r["firstname"], r["batchid"]) for r in customers.read_customers(spark, table).collect()} == want
     assert spark.read.parquet(f"{table}/whole=0").where("version = 14").count() == 2
     assert os.listdir(f"{table}/whole=1") == [f"version={customers.MERGE_EVERY - 1}"]
+
+
+def test_day_totals_count_a_repeated_micro_batch_once(spark, scratch):
+    result = f"{scratch}/by_day"
+    batches = [[(D[0], 2), (D[0], None), (None, None)], [(D[1], 1), (D[0], 3)]]
+    for i in (0, 0, 1, 1):
+        sales.add_sales_by_day(spark.createDataFrame(batches[i], "salesdate date, quantity int"), i, result)
+    got = {tuple(r) for r in sales.read_sales_by_day(spark, result).collect()}
+    assert got == {(D[0], 3, 5), (D[1], 1, 1), (None, 1, None)}
