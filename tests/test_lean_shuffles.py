@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 from martforge.functions.ordering import asc_nulls_last_key, sort_struct
+from martforge.operators.checks import check_unique
 from martforge.plans import audits, facts, reports
 from martforge.plans.retail import Sources
 from martforge.plans.versions import DIMENSIONS
@@ -59,3 +60,18 @@ def test_contents_are_compared_for_repeated_sales_only(spark):
     found = audits.duplicate_sales_audit(spark.createDataFrame(rows, SALES))
     assert sorted(tuple(r) for r in found.collect()) == [(2, 2, 1, 1, DAY, DAY), (3, 2, 1, 2, DAY, DAY)]
     assert "LeftSemi" in plan(found)
+
+
+def physical(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_that_seldom_repeat_are_dealt_out_before_they_are_combined(spark):
+    rows = [(i, 1, 1, 1, q, "0", "1.00", "20240101", "t", DAY) for i, q in ((1, 5), (2, 4), (2, 3))]
+    chosen = facts.first_deliveries(Sources(sales=spark.createDataFrame(rows, SALES)))
+    assert sorted((r["salesid"], r["quantity"]) for r in chosen.collect()) == [(1, 5), (2, 3)]
+    repeated = check_unique(spark.createDataFrame([(1,), (2,), (2,), (None,), (None,)], "id bigint"), "t", "id")
+    assert [tuple(r) for r in repeated.collect()] == [("t", "id", "2", 2)]
+    for df, partial in ((chosen, "partial_min"), (repeated, "partial_count")):
+        steps = physical(df)  # from the last step down to the scan
+        assert 0 < steps.index(partial) < steps.index("Exchange")
