@@ -5,6 +5,7 @@ import re
 
 from martforge.functions.ordering import asc_nulls_last_key, sort_struct
 from martforge.operators.checks import check_unique
+from martforge.operators.keys import assign_dense_keys
 from martforge.plans import audits, facts, reports
 from martforge.plans.retail import Sources
 from martforge.plans.versions import DIMENSIONS
@@ -75,3 +76,9 @@ def test_rows_that_seldom_repeat_are_dealt_out_before_they_are_combined(spark):
     for df, partial in ((chosen, "partial_min"), (repeated, "partial_count")):
         steps = physical(df)  # from the last step down to the scan
         assert 0 < steps.index(partial) < steps.index("Exchange")
+
+
+def test_keys_are_numbered_without_a_second_shuffle_of_the_rows(spark):
+    keyed = assign_dense_keys(spark.createDataFrame([(3,), (1,), (2,)], "id bigint"), ["id"], "sk", ranges=2)
+    assert sorted(tuple(r) for r in keyed.collect()) == [(1, 1), (2, 2), (3, 3)]
+    assert "row_number" not in plan(keyed)
